@@ -24,32 +24,32 @@ REASONS = ("short", "bad_id", "no_title", "bad_ts")
 _LONG = r"^[+-]?[0-9]+$"
 
 
+def record_array(body: Column, sep: str = BLANK_LINE) -> Column:
+    """The records of a body as an array: leading line feeds removed, empties skipped."""
+    pieces = F.split(body, _regex_literal(sep))
+    stripped = F.transform(pieces, lambda p: F.regexp_replace(p, r"^\n+", ""))
+    return F.filter(stripped, lambda p: p != "")
+
+
 def cut_records(df: DataFrame, id_col: str, body_col: str = "body", sep: str = BLANK_LINE) -> DataFrame:
-    """One row per record: (id_col, record_no, record).
+    """One row per record: (id_col, record_no, record), record_no counting from 1.
 
-    Leading line feeds are removed from every piece and pieces left empty are
-    skipped; record_no counts the kept pieces of a body from 1.
+    The cut happens inside each row, so a record never crosses a task and
+    no window or shuffle is needed to number records.
     """
-    pieces = df.select(
-        F.col(id_col),
-        F.posexplode(F.split(F.col(body_col), _regex_literal(sep))).alias("piece_no", "piece"),
-    )
-    kept = pieces.select(
-        id_col, "piece_no", F.regexp_replace("piece", r"^\n+", "").alias("record")
-    ).where(F.col("record") != "")
-    from pyspark.sql import Window
+    return df.select(
+        F.col(id_col), F.posexplode(record_array(F.col(body_col), sep)).alias("pos", "record")
+    ).select(id_col, (F.col("pos") + 1).alias("record_no"), "record")
 
-    w = Window.partitionBy(id_col).orderBy("piece_no")
-    return kept.select(id_col, F.row_number().over(w).alias("record_no"), "record")
 
+def record_lines(record: Column) -> Column:
+    """Non-empty lines of a record, in order."""
+    return F.filter(F.split(record, "\n"), lambda ln: ln != "")
 
-def cut_records_unnumbered(df: DataFrame, id_col: str, body_col: str = "body", sep: str = BLANK_LINE) -> DataFrame:
-    """Like cut_records but without record numbers, so no window is needed."""
-    return (
-        df.select(F.col(id_col), F.explode(F.split(F.col(body_col), _regex_literal(sep))).alias("piece"))
-        .select(id_col, F.regexp_replace("piece", r"^\n+", "").alias("record"))
-        .where(F.col("record") != "")
-    )
+
+def line_key(line: Column) -> Column:
+    """Text before the first space, or the whole line; a tab does not end the key."""
+    return F.substring_index(line, " ", 1)
 
 
 def _regex_literal(sep: str) -> str:
@@ -112,12 +112,12 @@ def record_rejects(records: DataFrame, id_col: str) -> DataFrame:
 
 def parse_dump(chunks: DataFrame) -> DataFrame:
     """Typed revision rows of dump chunks (chunk_id, article_id, rev_id, ...)."""
-    return parse_records(cut_records_unnumbered(chunks, "chunk_id"), "chunk_id")
+    return parse_records(cut_records(chunks, "chunk_id"), "chunk_id")
 
 
 def parse_tagged(blobs: DataFrame) -> DataFrame:
     """Typed revision rows of tab-separated blobs (blob_id, article_id, ...)."""
-    return parse_records(cut_records_unnumbered(blobs, "blob_id", sep=THREE_TABS), "blob_id")
+    return parse_records(cut_records(blobs, "blob_id", sep=THREE_TABS), "blob_id")
 
 
 def dump_as_revisions(chunks: DataFrame) -> DataFrame:
