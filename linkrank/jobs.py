@@ -12,6 +12,8 @@ from linkrank.plans import (
     rank_queries,
     revision_queries,
     saved_graph_jobs,
+    stream_jobs,
+    table_jobs,
     text_queries,
 )
 
@@ -95,4 +97,11 @@ JOBS = {
     "top_words": text_queries.top_words,
     "approx_distinct_words": text_queries.approx_distinct_words,
     "approx_top_words": text_queries.approx_top_words,
+    # kept-current tables
+    "revisions_upsert": table_jobs.revisions_upsert,
+    "incremental_snapshot_merge": table_jobs.incremental_snapshot_merge,
+    "snapshot_upsert_stream": stream_jobs.snapshot_upsert_stream,
+    "daily_edit_counts_stream": stream_jobs.daily_edit_counts_stream,
+    "word_count_stream": stream_jobs.word_count_stream,
+    "live_pagerank_stream": stream_jobs.live_pagerank_stream,
 }

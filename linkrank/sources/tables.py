@@ -64,6 +64,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Path for reading one stored table as a stream.
+
+    A file stream source needs a folder or a glob, so the table file is
+    named by a glob that matches only itself.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of a data folder with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
