@@ -59,7 +59,9 @@ def merge_keyed(
     touched = [r[0] for r in incoming.select(part).distinct().collect()]
     if not touched:
         return incoming.drop("_new").limit(0)
-    if files.completed(spark, path):
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
+    # so the table counts as present once it has partition folders.
+    if any(name.startswith(f"{part}=") for name in files.child_names(spark, path)):
         existing = spark.read.parquet(path).where(F.col(part).isin(touched)).withColumn("_new", F.lit(False))
         both = existing.unionByName(incoming, allowMissingColumns=True)
     else:

@@ -135,7 +135,7 @@ def word_count_stream(
         merge_keyed(spark, table, batch, ["word"], newest)
 
     _run(counts, handle, checkpoint, output_mode="update")
-    if not files.completed(spark, table):
+    if not files.exists(spark, table):
         return spark.createDataFrame([], T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
     return read_keyed(spark, table).select("word", "n")
 
