@@ -265,3 +265,24 @@ def until_converged(
     graph.release()
     out = state.select(*keys, "title", "rank", F.col("out_degree").isNotNull().alias("is_page"))
     return out, rounds
+
+
+def damped_sum(vertex_titles: DataFrame, contribs: DataFrame, base: float = BASE, damping: float = DAMPING) -> DataFrame:
+    """``base + damping * sum(share)`` for every vertex; base alone for one that receives nothing.
+
+    ``contribs`` has (dst, share); the sums are computed with a partial
+    aggregate before the shuffle and left-joined onto all vertices.
+    """
+    sums = contribs.groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("received"))
+    return vertex_titles.select("title").join(sums, "title", "left").select(
+        "title", (F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
+    )
+
+
+def attach_links(ranks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pair every title's rank with its links, keeping titles found on one side only.
+
+    Returns (title, rank, links): links NULL for a title without a page, rank
+    NULL for a page that has no rank yet.
+    """
+    return ranks.select("title", "rank").join(pages.select("title", "links"), "title", "full_outer")

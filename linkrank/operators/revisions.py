@@ -201,3 +201,37 @@ def shared_titles(revisions: DataFrame, as_of: str) -> DataFrame:
         "ts",
         ((F.col("ts") == F.col("top.ts")) & (F.col("rev_id") == F.col("top.rev_id"))).alias("kept"),
     )
+
+
+def parse_revisions(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """Revision records (multi-line text) as typed rows: article_id, rev_id, title, ts_text, ts, main.
+
+    Records lacking four lines, numeric ids or a title are dropped; ts is
+    NULL for an invalid time.
+    """
+    from linkrank.sources.records import parse_records
+
+    rows = records.select(F.monotonically_increasing_id().alias("record_id"), F.col(text_col).alias("record"))
+    return parse_records(rows, "record_id").drop("record_id")
+
+
+def drop_invalid_timestamps(revisions: DataFrame) -> DataFrame:
+    """Keep revisions whose time is valid, adding the parsed ``ts`` if absent."""
+    if "ts" in revisions.columns:
+        return revisions.where(F.col("ts").isNotNull())
+    return valid_revisions(revisions)
+
+
+def extract_links(pages: DataFrame, main_col: str = "main") -> DataFrame:
+    """Add ``links``: the tokens of the link line in order, tag and empty tokens removed."""
+    return pages.withColumn("links", link_tokens(main_col))
+
+
+def dedupe_links(pages: DataFrame) -> DataFrame:
+    """Collapse repeated links into a sorted set."""
+    return pages.withColumn("links", F.array_sort(F.array_distinct("links")))
+
+
+def drop_self_links(pages: DataFrame) -> DataFrame:
+    """Remove links to the page's own title."""
+    return pages.withColumn("links", F.array_remove("links", F.col("title")))

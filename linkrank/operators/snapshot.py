@@ -167,3 +167,15 @@ def snapshot_profile(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum((~F.col("is_page")).cast("long")).alias("n_red"),
     )
     return page_stats.join(vertex_stats, list(keys), "full_outer")
+
+
+def vertices(pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Page titles together with every link target, each title once."""
+    titles = pages.select(*keys, "title")
+    targets = pages.select(*keys, F.explode("links").alias("title"))
+    return titles.unionByName(targets).distinct()
+
+
+def out_degree(pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Links per page, zero included."""
+    return pages.select(*keys, "title", F.size("links").alias("out_degree"))

@@ -153,16 +153,52 @@ def approx_top_words(words: DataFrame, k: int, capacity: int = 4000) -> DataFram
     return merged.orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
 
 
-__all__ = [
-    "WORD_PATTERN",
-    "approx_top_words",
-    "fold_case",
-    "line_totals",
-    "ordered_patterns",
-    "running_word_total",
-    "strip_patterns",
-    "token_rows",
-    "top_words",
-    "top_words_per_key",
-    "word_counts",
-]
+
+
+def tokenize(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row per token (``word``) of the text column."""
+    return lines.select(F.explode(tokens(F.col(text_col))).alias("word"))
+
+
+def word_count(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """Token frequencies: (word, n)."""
+    return word_counts(lines, F.col(text_col))
+
+
+def word_count_filtered(
+    lines: DataFrame, ignore_case: bool = False, patterns: Sequence[str] = (), text_col: str = "text"
+) -> DataFrame:
+    """Token frequencies after optional lower-casing and deletion of pattern matches."""
+    text = F.col(text_col)
+    if ignore_case:
+        text = fold_case(text)
+    return word_counts(lines, strip_patterns(text, patterns))
+
+
+def line_keys(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """The leading key of every non-empty line of every record (``key``)."""
+    from linkrank.sources.records import line_key, record_lines
+
+    lines = records.select(F.explode(record_lines(F.col(text_col))).alias("line"))
+    return lines.select(line_key(F.col("line")).alias("key"))
+
+
+def line_key_count(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """Lines per leading key: (key, n)."""
+    return line_keys(records, text_col).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def record_stats(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row: n_records, n_lines (non-empty) and n_bytes (UTF-8) of the records."""
+    from linkrank.sources.records import record_lines
+
+    return records.agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.coalesce(F.sum(F.size(record_lines(F.col(text_col)))), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).cast("long").alias("n_bytes"),
+    )
+
+
+def total_words(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row: the number of tokens (``n_words``)."""
+    return lines.agg(F.coalesce(F.sum(F.size(tokens(F.col(text_col)))), F.lit(0)).cast("long").alias("n_words"))

@@ -13,6 +13,7 @@ from linkrank.operators.revisions import latest_revision, valid_revisions
 from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS
 from linkrank.session import new_output_dir
 from linkrank.sources import files
+from linkrank.sources.grouped_pages import read_grouped_pages, write_grouped_pages
 from linkrank.sources.tables import read_revisions
 
 
@@ -65,16 +66,9 @@ def grouped_pages_job(
     files.require_new(spark, out)
     groups, grouped = _pages_by_group(spark, data_dir, as_of)
     grouped = rk.materialize(grouped)
-    (
-        grouped.repartitionByRange("group_id", "title")
-        .sortWithinPartitions("group_id", "title")
-        .write.mode("errorifexists")
-        .parquet(f"{out}/pages")
-    )
+    write_grouped_pages(grouped, f"{out}/pages")
     gr.group_summary(groups, grouped).write.mode("errorifexists").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/pages").select(
-        "group_id", "article_id", "title", "links", "n_links", "seed"
-    )
+    return read_grouped_pages(spark, f"{out}/pages")
 
 
 def group_rank_totals(

@@ -74,3 +74,24 @@ def rank_line(title: Column | str, rank: Column | str) -> Column:
     """Final result line: ``title<TAB>rank``."""
     t = F.col(title) if isinstance(title, str) else title
     return F.concat(t, F.lit("\t"), rank_text(rank))
+
+
+def write_rank_state(state: DataFrame, path: str, as_text: bool = False) -> None:
+    """Save (title, rank, links) so a later run can resume from it.
+
+    Parquet by default; ``as_text`` writes ``title<TAB>rank--!--MAIN ...``
+    lines instead.
+    """
+    if as_text:
+        out = state.select(state_line("title", "rank", "links").alias("value"))
+        out.write.mode("errorifexists").text(path)
+    else:
+        state.select("title", "rank", "links").write.mode("errorifexists").parquet(path)
+
+
+def read_rank_state(spark, path: str, as_text: bool = False) -> DataFrame:
+    """Load state saved by write_rank_state as (title, rank, links)."""
+    if as_text:
+        lines = spark.read.text(path).withColumnRenamed("value", "line")
+        return parse_rank_state_lines(lines).withColumnRenamed("score", "rank")
+    return spark.read.parquet(path).select("title", "rank", "links")
