@@ -74,35 +74,39 @@ def daily_edit_counts_stream(
 ) -> DataFrame:
     """Daily counts of distinct valid revisions and articles over a stream.
 
-    ``<out>/seen`` keeps one row per valid rev_id, partitioned by day; a
+    ``<out>/seen`` keeps one row per valid rev_id, partitioned by month; a
     batch adds only rev_ids not seen before (copies in any batch count
-    once).  ``<out>/counts`` holds one row per day; after each batch only
-    the days the batch touched are recounted from ``seen`` and rewritten.
+    once).  ``<out>/counts`` holds one row per day, partitioned by month;
+    after each batch only the months the batch touched are recounted from
+    ``seen`` and rewritten, so late rows update their own day.
     """
     seen_path, counts_path = f"{out_dir}/seen", f"{out_dir}/counts"
 
     def first_seen(both: DataFrame) -> DataFrame:
-        pick = F.min(F.struct((~F.col("_new")).alias("old"), "article_id")).alias("w")
-        return both.groupBy("rev_id", "day").agg(pick).select(
-            "rev_id", F.col("w.article_id").alias("article_id"), "day"
+        pick = F.min(F.struct((~F.col("_new")).alias("old"), "article_id", "day")).alias("w")
+        return both.groupBy("rev_id", "month").agg(pick).select(
+            "rev_id", F.col("w.article_id").alias("article_id"), F.col("w.day").alias("day"), "month"
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_revisions(batch).select("rev_id", "article_id", F.to_date("ts").alias("day")).dropDuplicates(
-            ["rev_id"]
+        rows = (
+            valid_revisions(batch)
+            .select("rev_id", "article_id", F.to_date("ts").alias("day"))
+            .dropDuplicates(["rev_id"])
+            .withColumn("month", F.date_format("day", "yyyy-MM"))
         )
-        merged = merge_keyed(spark, seen_path, rows, ["rev_id"], first_seen, partition_col="day")
-        days = [r[0] for r in merged.select("day").distinct().collect()]
-        if not days:
+        merged = merge_keyed(spark, seen_path, rows, ["rev_id"], first_seen, partition_col="month")
+        months = [r[0] for r in merged.select("month").distinct().collect()]
+        if not months:
             return
         counts = (
             spark.read.parquet(seen_path)
-            .where(F.col("day").isin(days))
-            .groupBy("day")
+            .where(F.col("month").isin(months))
+            .groupBy("month", "day")
             .agg(F.count(F.lit(1)).alias("n_revisions"), F.count_distinct("article_id").alias("n_articles"))
         )
         rk.materialize(counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
+            "month"
         ).parquet(counts_path)
 
     _run(revision_stream(spark, source, files_per_batch), handle, checkpoint)
