@@ -69,3 +69,30 @@ def parse_cutoff(as_of: str) -> Cutoff:
     except ValueError as exc:
         raise ValueError(f"cutoff names no real time: {as_of!r}") from exc
     return Cutoff(as_of, when)
+
+
+# Lenient form: the same fields, any number of digits each, text after Z ignored.
+LENIENT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)Z"
+
+
+def lenient_ts(c: Column | str) -> Column:
+    """Parse a revision time the lenient way: out-of-range fields roll over.
+
+    30 February becomes 2 March (1 March in a leap year), hour 25 the next
+    day's 01:00, and text after the closing Z is ignored; a time that does
+    not match the field layout is NULL.  The result is zone-free.
+    """
+    c = _col(c)
+    part = [F.regexp_extract(c, LENIENT_PATTERN, i).try_cast("long") for i in range(1, 7)]
+    year, month, day, hour, minute, second = part
+    months = month - 1
+    first = F.try_make_timestamp_ntz(
+        (year + F.floor(months / 12)).cast("int"),
+        (F.pmod(months, F.lit(12)) + 1).cast("int"),
+        F.lit(1),
+        F.lit(0),
+        F.lit(0),
+        F.lit(0),
+    )
+    shift = F.make_dt_interval((day - 1).cast("int"), hour.cast("int"), minute.cast("int"), second.cast("double"))
+    return F.when(c.rlike(LENIENT_PATTERN), first + shift)

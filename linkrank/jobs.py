@@ -6,6 +6,7 @@ Every job is a function ``(spark, data_dir, **params) -> DataFrame``.
 from __future__ import annotations
 
 from linkrank.plans import (
+    compat_jobs,
     dump_jobs,
     graph_queries,
     group_queries,
@@ -28,6 +29,7 @@ JOBS = {
     "rank_mass_by_round": rank_queries.rank_mass_by_round,
     "pagerank_until_converged": rank_queries.pagerank_until_converged,
     "approx_rank_percentiles": rank_queries.approx_rank_percentiles,
+    "yearly_ranks": rank_queries.yearly_ranks,
     # the graph at a cutoff
     "link_snapshot": graph_queries.link_snapshot,
     "snapshot_edges": graph_queries.snapshot_edges,
@@ -70,6 +72,7 @@ JOBS = {
     "dump_tag_histogram": dump_jobs.dump_tag_histogram,
     "dump_record_stats": dump_jobs.dump_record_stats,
     "pagerank_as_of_from_dump": dump_jobs.pagerank_as_of_from_dump,
+    "reference_compatible_ranks": compat_jobs.reference_compatible_ranks,
     "parse_tagged_records": dump_jobs.parse_tagged_records,
     "line_keys": dump_jobs.line_keys,
     "tagged_record_stats": dump_jobs.tagged_record_stats,

@@ -150,3 +150,23 @@ def approx_rank_percentiles(
     return agg.select(
         F.posexplode("q").alias("i", "rank")
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "rank")
+
+
+def yearly_ranks(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = 2002,
+    last_year: int = 2011,
+    rounds: int = DEFAULT_ROUNDS,
+) -> DataFrame:
+    """Rank of every title at the start of each year, all years ranked together.
+
+    One row per (as_of, title) where the title is a vertex of that year's
+    snapshot; every year's graph is ranked in the same set of rounds, keyed
+    by the cutoff, so ten years cost one job's shuffles rather than ten.
+    """
+    rk.check_rounds(rounds)
+    cutoffs = [f"{y:04d}-01-01T00:00:00Z" for y in range(first_year, last_year + 1)]
+    pages = snap.link_snapshots(read_revisions(spark, data_dir), cutoffs)
+    ranks = rk.pagerank(pages, rounds, keys=["cutoff"])
+    return ranks.select(F.col("cutoff").alias("as_of"), "title", "rank", F.col("is_page").alias("has_page"))

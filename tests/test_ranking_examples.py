@@ -116,3 +116,15 @@ def test_ties_collisions_and_separators(spark):
     assert shared == {("T", 8): False, ("T", 9): True}
     faults = {r["rev_id"]: r["reason"] for r in JOBS["invalid_timestamp_revisions"](spark, folder).collect()}
     assert faults == {110: "calendar", 111: "shape", 112: "null"}
+
+
+def test_yearly_ranks_equal_single_cutoffs(spark, history):
+    rows = JOBS["yearly_ranks"](spark, history, 2002, 2009, 5).collect()
+    by_year = {}
+    for r in rows:
+        by_year.setdefault(r["as_of"].year, {})[r["title"]] = r["rank"]
+    assert_ranks(by_year[2002], R5_2002)
+    assert_ranks(by_year[2007], HISTORY_2007[5])
+    assert_ranks(by_year[2009], R5_2009)
+    single = ranks(JOBS["pagerank_as_of"](spark, history, "2005-01-01T00:00:00Z", 5))
+    assert_ranks(by_year[2005], single)
