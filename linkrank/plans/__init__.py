@@ -8,7 +8,7 @@ write below a fresh folder in the session's shared checkpoint folder.
 # Cutoff used when a job is run without one.
 DEFAULT_AS_OF = "2007-01-01T00:00:00Z"
 
-# The three cutoffs the original ranking jobs were checked at.
-REFERENCE_CUTOFFS = ("2002-01-01T00:00:00Z", "2007-01-01T00:00:00Z", "2009-01-01T00:00:00Z")
+# Standard comparison cutoffs: the start of 2002, 2007 and 2009.
+STANDARD_CUTOFFS = ("2002-01-01T00:00:00Z", "2007-01-01T00:00:00Z", "2009-01-01T00:00:00Z")
 
 DEFAULT_ROUNDS = 5

@@ -1,7 +1,7 @@
-"""Ranks computed the way the original MapReduce jobs computed them.
+"""Ranks under the legacy rules, for comparing with ranks printed under them.
 
-The regular jobs apply strict, deterministic rules.  This job reproduces the
-original program's behaviour instead, for comparing with results it printed:
+The regular jobs apply strict, deterministic rules.  This job applies the
+legacy ones instead:
 
 * revision times are parsed leniently (30 February rolls over to March,
   text after the closing Z is ignored); the cutoff is inclusive;
@@ -14,12 +14,12 @@ original program's behaviour instead, for comparing with results it printed:
   round; from the second round on the title keeps one link list (here the
   newest claim's);
 * from the second round on, a link list is cut at the first ``--!--``
-  inside it, as the original state text was;
+  inside it, as the legacy state text was;
 * the ranks are printed as ``title<TAB>rank`` with Java's double text.
 
-Records the original program could not read (fewer than four lines, a
-non-numeric article id, fewer than five header fields) are skipped here
-rather than failing the job.
+Records the legacy rules cannot read (fewer than four lines, a non-numeric
+article id, fewer than five header fields) are skipped rather than failing
+the job.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def _lines(chunks: DataFrame, as_of: str) -> DataFrame:
 def reference_compatible_ranks(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
-    """Ranks with the original jobs' parsing and tie rules: (title, rank, line)."""
+    """Ranks with the legacy parsing and tie rules: (title, rank, line)."""
     rk.check_rounds(rounds)
     lines = rk.materialize(_lines(read_dump_chunks(spark, data_dir), as_of))
     sends = lines.where(F.size("links") > 0).select(

@@ -95,7 +95,7 @@ def pagerank_as_of_from_dump(
     rounds: int = DEFAULT_ROUNDS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """From raw dump text to ranks at the cutoff, written as the original job did.
+    """From raw dump text to ranks at the cutoff, writing every stage's output.
 
     Writes the snapshot as adjacency lines, the state after every non-final
     round, and the final ``title<TAB>rank`` lines; a stopped run restarts

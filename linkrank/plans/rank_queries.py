@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.timestamps import parse_cutoff
 from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
-from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS, REFERENCE_CUTOFFS
+from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS, STANDARD_CUTOFFS
 from linkrank.sources.tables import read_revisions
 
 
@@ -27,7 +27,7 @@ def pagerank_as_of(
 
 
 def pagerank_at_reference_cutoffs(
-    spark: SparkSession, data_dir: str, cutoffs=REFERENCE_CUTOFFS, rounds: int = DEFAULT_ROUNDS
+    spark: SparkSession, data_dir: str, cutoffs=STANDARD_CUTOFFS, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
     """Ranks at several cutoffs, computed together in one set of rounds."""
     rk.check_rounds(rounds)

@@ -22,8 +22,8 @@ def revision(article_id, rev_id, title, ts_text, main, ingested=None, editor="ed
     return (rev_id, article_id, title, ts_text, editor, editor_id, main, ingested)
 
 
-# The revision history used by the ranking examples: renames, a timestamp on
-# a cutoff, one after it, a bad timestamp, repeated and self links.
+# A made-up revision history for the ranking examples: renames, a timestamp
+# on a cutoff, one after it, a bad timestamp, repeated and self links.
 HISTORY = [
     revision(1, 10, "A", "2001-06-01T00:00:00Z", "MAIN B"),
     revision(1, 11, "A", "2006-01-23T02:39:36Z", "MAIN B C B A"),

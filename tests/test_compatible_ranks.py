@@ -1,4 +1,4 @@
-"""Ranks with the original jobs' rules, checked against a direct Python version."""
+"""Ranks under the legacy rules, checked against a direct Python version."""
 
 import datetime as dt
 import re

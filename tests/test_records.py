@@ -3,6 +3,8 @@
 from linkrank.jobs import JOBS
 from tests.tables import data_folder
 
+# Made-up dump text: leading and tripled newlines, an empty time, a short
+# record, a bad id, an empty title and a repeated record without a separator.
 DUMP = (
     "\nREVISION 1 10 A 2001-06-01T00:00:00Z ed 1\nC\nI\nMAIN B\nTALK\n\n\n"
     "REVISION 2 20 B  ed 1\nC\nI\nMAIN A\n\n"

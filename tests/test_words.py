@@ -10,6 +10,8 @@ import pytest
 from linkrank.jobs import JOBS
 from tests.tables import data_folder
 
+# Made-up text lines: mixed case, punctuation, Greek, dotted I, vertical tab,
+# no-break space and a trailing CR.
 LINES = [
     (1, 10, 1, "The cat, the hat."),
     (2, 10, 2, ""),
