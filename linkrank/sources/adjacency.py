@@ -61,3 +61,8 @@ def write_adjacency(pages: DataFrame, path: str) -> None:
 def read_lines(spark, path: str) -> DataFrame:
     """Read text lines written by write_lines as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_adjacency(spark, path: str) -> DataFrame:
+    """Load adjacency text files as one row per page: (title, links, n_lines)."""
+    return parse_adjacency_lines(read_lines(spark, path))
