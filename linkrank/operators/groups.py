@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import link_tokens
-from linkrank.operators.rank import materialize
+from linkrank.operators.rank import write_stage
 
 BASE = 0.15
 DAMPING = 0.85
@@ -49,13 +49,13 @@ def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
         .otherwise(F.col("article_id"))
         .alias("ptr"),
     )
-    ptr = materialize(page_ptr)
+    ptr = write_stage(page_ptr)
     for _ in range(max_passes):
         hop = ptr.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"))
         jumped = ptr.join(hop, "ptr", "left").select(
             "id", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("ptr2") != F.col("ptr")).alias("moved")
         )
-        jumped = materialize(jumped)
+        jumped = write_stage(jumped)
         moved = jumped.where(F.col("moved")).limit(1).count()
         ptr = jumped.select("id", "ptr")
         if moved == 0:

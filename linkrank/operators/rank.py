@@ -59,6 +59,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_stage(df: DataFrame) -> DataFrame:
+    """Write to a new Parquet table in the shared folder and read it back.
+
+    Used instead of a checkpoint in loops that read the previous state
+    twice per step: a checkpointed frame keeps its origin plan for
+    statistics, and joining a state with itself every step makes that
+    history branch, so planning time grows geometrically with the steps.
+    A written table starts each step from a plain file scan.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _pin(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
     """Checkpoint, then hash-partition into n parts and persist, keeping the partitioning."""
     pinned = materialize(df).repartition(n, *cols).persist(StorageLevel.MEMORY_AND_DISK)
@@ -248,18 +265,21 @@ def until_converged(
     whose total change is d, every rank is within d * damping / (1 -
     damping) of the fixed point.  Ranks are at least ``base``, so stopping
     once that bound is below eps * base bounds every relative error by eps.
+    Each round is written as a table that keeps the previous rank beside
+    the new one, so the total change is a scan of that table.
     Returns the final state and the number of rounds run.
     """
+    keys = list(keys)
     graph = build_graph(pages, keys)
-    state = materialize(initial_state(graph))
+    state = write_stage(initial_state(graph))
     tol = eps * BASE * (1 - DAMPING) / DAMPING
     rounds = 0
     for k in range(1, max_rounds + 1):
-        new = materialize(rank_round(graph, state))
+        prev = state.select(*keys, "title", F.col("rank").alias("prev"))
+        new = write_stage(rank_round(graph, state).join(prev.hint("shuffle_hash"), [*keys, "title"], "left"))
+        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        state = new.select(*keys, "title", "out_degree", "rank")
         rounds = k
-        old = state.select(*keys, "title", F.col("rank").alias("prev"))
-        change = new.join(old, [*keys, "title"]).agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-        state = new
         if (change or 0.0) <= tol:
             break
     graph.release()
