@@ -46,3 +46,10 @@ def test_every_record_is_parsed_or_rejected(spark, sf001):
     valid = parsed.where("ts IS NOT NULL").count()
     rejected = JOBS["dump_record_rejects"](spark, sf001).count()
     assert valid + rejected == stats["n_records"]
+
+
+def test_keys_with_tabs_survive_the_bucket_files(spark, out_dir):
+    body = "REVISION 1\nMAIN\ta b\nMAIN\ta b\n TALK\t\t\tREVISION 2\nMAIN"
+    folder = data_folder(spark, tagged_blobs=[(1, body)])
+    got = {r["key"]: (r["n"], r["bucket"]) for r in JOBS["line_key_count_job"](spark, folder, 4, out_dir).collect()}
+    assert got == {"REVISION": (2, 1), "MAIN\ta": (2, 0), "MAIN": (1, 0), "": (1, 3)}
