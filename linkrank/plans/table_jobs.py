@@ -20,51 +20,62 @@ N_BUCKETS = 64
 
 
 def _merge_deliveries(both: DataFrame) -> DataFrame:
-    """Per rev_id: the first delivery's columns and the union of deliveries.
-
-    A delivery is identified by its arrival time; the number of identical
-    copies of one arrival is the largest seen, so merging the same rows
-    again adds nothing.
+    """Resolve stored revisions (``_new`` false) with incoming arrivals (``_new`` true).
+
+    Stored rows hold the first delivery's columns, the first and last
+    arrival times counted so far and the delivery count.  Incoming rows are
+    one per (rev_id, arrival time) with the number of identical copies.
+    Deliveries are applied in arrival order, so only arrivals later than a
+    revision's last counted one are new: merging the same rows again adds
+    nothing, and each revision keeps constant-size state however many
+    copies it has.  The incoming side is joined on rev_id and summed with
+    partial aggregation, so a revision delivered very many times does not
+    land in one task.
     """
-    first = both.groupBy("rev_id", BUCKET).agg(
-        F.min(F.struct("first_ingested_at", *DELIVERED)).alias("f")
+    for name, kind in (("first_ingested_at", "timestamp_ntz"), ("last_ingested_at", "timestamp_ntz"), ("n_deliveries", "long")):
+        if name not in both.columns:
+            both = both.withColumn(name, F.lit(None).cast(kind))
+    stored = both.where(~F.col("_new")).select(
+        "rev_id", *DELIVERED, "first_ingested_at", "last_ingested_at", "n_deliveries", BUCKET
+    )
+    arrivals = both.where(F.col("_new")).select("rev_id", "ingested_at", "copies", *DELIVERED, BUCKET)
+    marks = stored.select("rev_id", F.col("last_ingested_at").alias("mark"))
+    later = arrivals.join(marks, "rev_id", "left").where(
+        F.col("mark").isNull() | (F.col("ingested_at") > F.col("mark"))
     )
-    arrivals = (
-        both.select("rev_id", F.explode("deliveries").alias("d"))
-        .groupBy("rev_id", F.col("d.ingested_at").alias("ingested_at"))
-        .agg(F.max("d.copies").alias("copies"))
-        .groupBy("rev_id")
-        .agg(F.array_sort(F.collect_list(F.struct("ingested_at", "copies"))).alias("deliveries"))
+    added = later.groupBy("rev_id", BUCKET).agg(
+        F.min(F.struct("ingested_at", *DELIVERED)).alias("f"),
+        F.max("ingested_at").alias("new_last"),
+        F.sum("copies").alias("new_n"),
     )
-    return first.join(arrivals, "rev_id").select(
-        "rev_id", *[F.col(f"f.{c}").alias(c) for c in DELIVERED],
-        F.col("f.first_ingested_at").alias("first_ingested_at"), "deliveries", BUCKET,
+    joined = stored.join(added, ["rev_id", BUCKET], "full_outer")
+    have = F.col("first_ingested_at").isNotNull()
+    return joined.select(
+        "rev_id",
+        *[F.when(have, F.col(c)).otherwise(F.col(f"f.{c}")).alias(c) for c in DELIVERED],
+        F.when(have, F.col("first_ingested_at")).otherwise(F.col("f.ingested_at")).alias("first_ingested_at"),
+        F.greatest("last_ingested_at", "new_last").alias("last_ingested_at"),
+        (F.coalesce("n_deliveries", F.lit(0)) + F.coalesce("new_n", F.lit(0))).cast("long").alias("n_deliveries"),
+        BUCKET,
     )
 
 
 def upsert_revisions(spark: SparkSession, table: str, deliveries: DataFrame) -> None:
-    """Merge delivered revision rows into a table keyed by rev_id (first arrival wins)."""
-    per_arrival = deliveries.groupBy("rev_id", "ingested_at").agg(
+    """Merge delivered revision rows, in arrival order, into a table keyed by rev_id.
+
+    The first arrival of a revision supplies its columns; later arrivals
+    only add to its delivery count.
+    """
+    arrivals = deliveries.groupBy("rev_id", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*DELIVERED)).alias("v")
     )
-    updates = per_arrival.groupBy("rev_id").agg(
-        F.min(F.struct("ingested_at", "v")).alias("first"),
-        F.collect_list(F.struct("ingested_at", "copies")).alias("deliveries"),
-    ).select(
-        "rev_id",
-        *[F.col(f"first.v.{c}").alias(c) for c in DELIVERED],
-        F.col("first.ingested_at").alias("first_ingested_at"),
-        "deliveries",
-    )
+    updates = arrivals.select("rev_id", "ingested_at", "copies", *[F.col(f"v.{c}").alias(c) for c in DELIVERED])
     merge_keyed(spark, table, updates, ["rev_id"], _merge_deliveries, N_BUCKETS)
 
 
 def read_revision_table(spark: SparkSession, table: str) -> DataFrame:
     t = read_keyed(spark, table)
-    return t.select(
-        "rev_id", *DELIVERED, "first_ingested_at",
-        F.aggregate("deliveries", F.lit(0).cast("long"), lambda acc, d: acc + d["copies"]).alias("n_deliveries"),
-    )
+    return t.select("rev_id", *DELIVERED, "first_ingested_at", "n_deliveries")
 
 
 def revisions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

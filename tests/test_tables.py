@@ -47,3 +47,16 @@ def test_incremental_merge_equals_snapshot(spark, odd_dir):
     got = {r["title"]: (r["article_id"], list(r["links"])) for r in JOBS["incremental_snapshot_merge"](spark, odd_dir).collect()}
     ref = {r["title"]: (r["article_id"], list(r["links"])) for r in JOBS["link_snapshot"](spark, odd_dir, "2009-01-01T00:00:00Z").collect()}
     assert got == ref
+
+
+def test_upsert_by_arrival_batches(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="linkrank-upsert-")
+    table = folder + "/revisions"
+    revisions = read_revisions(spark, odd_dir)
+    cut = revisions.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ingested_at)").first()[0]
+    table_jobs.upsert_revisions(spark, table, revisions.where(revisions.ingested_at <= cut))
+    table_jobs.upsert_revisions(spark, table, revisions.where(revisions.ingested_at > cut))
+    table_jobs.upsert_revisions(spark, table, revisions)
+    got = sorted(tuple(r) for r in table_jobs.read_revision_table(spark, table).collect())
+    full = sorted(tuple(r) for r in JOBS["revisions_upsert"](spark, odd_dir).collect())
+    assert got == full
