@@ -53,7 +53,8 @@ def test_upsert_by_arrival_batches(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="linkrank-upsert-")
     table = folder + "/revisions"
     revisions = read_revisions(spark, odd_dir)
-    cut = revisions.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ingested_at)").first()[0]
+    times = sorted(pq.read_table(f"{odd_dir}/revisions.parquet").column("ingested_at").to_pylist())
+    cut = times[len(times) // 2]
     table_jobs.upsert_revisions(spark, table, revisions.where(revisions.ingested_at <= cut))
     table_jobs.upsert_revisions(spark, table, revisions.where(revisions.ingested_at > cut))
     table_jobs.upsert_revisions(spark, table, revisions)
