@@ -117,6 +117,9 @@ def build_graph(
     """
     keys = tuple(keys)
     n = partitions(pages.sparkSession)
+    # Both the edges and the vertices come from the pages; materialising them
+    # once means the snapshot behind them is computed once, not twice.
+    pages = materialize(pages.select(*keys, "title", "links"))
     edges = (
         pages.where(F.size("links") > 0)
         .select(*keys, F.col("title").alias("src"), F.posexplode("links").alias("pos", "dst"))

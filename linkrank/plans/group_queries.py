@@ -19,8 +19,8 @@ from linkrank.sources.tables import read_revisions
 
 def _latest_and_pages(spark: SparkSession, data_dir: str, as_of: str):
     cut = parse_cutoff(as_of)
-    latest = latest_revision(valid_revisions(read_revisions(spark, data_dir), cut))
-    pages = snap.snapshot_detail(latest).select("title", "article_id", "links")
+    latest = rk.materialize(latest_revision(valid_revisions(read_revisions(spark, data_dir), cut)))
+    pages = rk.materialize(snap.snapshot_detail(latest).select("title", "article_id", "links"))
     return latest, pages
 
 

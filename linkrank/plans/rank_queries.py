@@ -57,7 +57,7 @@ def dangling_pages(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
     """Pages without links, whose rank is not passed on, with their rank."""
-    pages = _pages(spark, data_dir, as_of)
+    pages = rk.materialize(_pages(spark, data_dir, as_of))
     ranks = rk.pagerank(pages, rounds)
     dangling = pages.where(F.size("links") == 0).select("title", "article_id")
     return dangling.join(ranks.select("title", "rank"), "title")

@@ -80,7 +80,7 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_graph(spark: SparkSession, data_dir: str):
-    state = parse_state(read_state_lines(spark, data_dir))
+    state = rk.materialize(parse_state(read_state_lines(spark, data_dir)))
     pages = state.where(F.col("links").isNotNull()).select("title", "links")
     others = state.where(F.col("links").isNull()).select("title")
     init = state.select("title", F.col("score").alias("rank"))
@@ -124,7 +124,7 @@ def export_rank_state(
     """Rank for some rounds and save the state as lines a later run resumes from."""
     out = out_dir or new_output_dir(spark, "state")
     files.require_new(spark, out)
-    pages = snap.link_snapshot(read_revisions(spark, data_dir), as_of).select("title", "links")
+    pages = rk.materialize(snap.link_snapshot(read_revisions(spark, data_dir), as_of).select("title", "links"))
     ranks = rk.pagerank(pages, rounds)
     full = ranks.join(pages, "title", "left").select("title", "rank", "links")
     write_lines(full.select(state_line("title", "rank", "links").alias("line")), out)
