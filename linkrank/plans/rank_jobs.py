@@ -66,6 +66,9 @@ def run_rank_job(
     ranks_dir = f"{out_dir}/ranks"
     files.require_new(spark, ranks_dir)
     adjacency_dir = f"{out_dir}/adjacency"
+    # The graph is written and ranked from one materialised copy, so the
+    # input behind it is read once.
+    pages = rk.materialize(pages.select("title", "links"))
     if write_graph and not files.completed(spark, adjacency_dir):
         target = adjacency_dir
         if files.exists(spark, target):

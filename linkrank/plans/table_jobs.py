@@ -87,7 +87,7 @@ def revisions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def store_snapshot(spark: SparkSession, revisions: DataFrame, as_of: str, state_dir: str) -> None:
     """Write the stored state at a cutoff: latest revision per article, pages by title."""
-    latest = latest_revision(valid_revisions(revisions, parse_cutoff(as_of)))
+    latest = materialize(latest_revision(valid_revisions(revisions, parse_cutoff(as_of))))
     latest.withColumn(BUCKET, bucket_of(["article_id"], N_BUCKETS)).write.mode("errorifexists").partitionBy(
         BUCKET
     ).parquet(f"{state_dir}/latest")
