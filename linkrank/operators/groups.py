@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import link_tokens
-from linkrank.operators.rank import write_stage
+from linkrank.operators.rank import drop_stage, materialize, write_stage
 
 BASE = 0.15
 DAMPING = 0.85
@@ -49,7 +49,7 @@ def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
         .otherwise(F.col("article_id"))
         .alias("ptr"),
     )
-    ptr = write_stage(page_ptr)
+    ptr = stage = write_stage(page_ptr)
     for _ in range(max_passes):
         hop = ptr.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"))
         jumped = ptr.join(hop, "ptr", "left").select(
@@ -57,6 +57,8 @@ def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
         )
         jumped = write_stage(jumped)
         moved = jumped.where(F.col("moved")).limit(1).count()
+        drop_stage(stage)
+        stage = jumped
         ptr = jumped.select("id", "ptr")
         if moved == 0:
             break
@@ -69,7 +71,9 @@ def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
         F.when(F.col("article_id").isNotNull(), F.col("article_id")).otherwise(F.col("first_by")).alias("anchor"),
     )
     # A page's anchor is itself; a non-page's anchor is its first linker.
-    return anchored.join(roots, "anchor").select("title", "group_id", "is_page")
+    groups = materialize(anchored.join(roots, "anchor").select("title", "group_id", "is_page"))
+    drop_stage(stage)
+    return groups
 
 
 def pages_by_group(pages: DataFrame, groups: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -73,7 +73,22 @@ def write_stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGE_PATHS[id(staged)] = path
+    return staged
+
+
+# Folders written by write_stage in this run, by the id of the frame reading them.
+_STAGE_PATHS: dict[int, str] = {}
+
+
+def drop_stage(df: DataFrame) -> None:
+    """Delete the table behind a frame returned by write_stage, once nothing reads it."""
+    from linkrank.sources.files import remove_tree
+
+    path = _STAGE_PATHS.pop(id(df), None)
+    if path is not None:
+        remove_tree(df.sparkSession, path)
 
 
 def _pin(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
@@ -274,19 +289,22 @@ def until_converged(
     """
     keys = list(keys)
     graph = build_graph(pages, keys)
-    state = write_stage(initial_state(graph))
+    state = stage = write_stage(initial_state(graph))
     tol = eps * BASE * (1 - DAMPING) / DAMPING
     rounds = 0
     for k in range(1, max_rounds + 1):
         prev = state.select(*keys, "title", F.col("rank").alias("prev"))
         new = write_stage(rank_round(graph, state).join(prev.hint("shuffle_hash"), [*keys, "title"], "left"))
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        drop_stage(stage)
+        stage = new
         state = new.select(*keys, "title", "out_degree", "rank")
         rounds = k
         if (change or 0.0) <= tol:
             break
     graph.release()
-    out = state.select(*keys, "title", "rank", F.col("out_degree").isNotNull().alias("is_page"))
+    out = materialize(state.select(*keys, "title", "rank", F.col("out_degree").isNotNull().alias("is_page")))
+    drop_stage(stage)
     return out, rounds
 
 

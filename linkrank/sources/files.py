@@ -33,3 +33,9 @@ def require_new(spark: SparkSession, path: str) -> None:
     """Fail before any work if an output folder already exists."""
     if exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
