@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,13 @@ def dump_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_output_dir(spark, "dump_ingest")
     files.require_new(spark, out)
-    records = rec.record_fields(rec.cut_records(read_dump_chunks(spark, data_dir), "chunk_id"))
+    typed = rec.record_fields(rec.cut_records(read_dump_chunks(spark, data_dir), "chunk_id"))
+    # Parse the dump once for both outputs; the record text is kept only for
+    # rejected records, so the persisted rows are about the size of the link lines.
+    records = typed.select(
+        "chunk_id", "record_no", "article_id", "rev_id", "title", "ts", "main", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     good = records.where(F.col("reason").isNull())
     first = good.groupBy("rev_id").agg(
         F.min(F.struct("chunk_id", "record_no", "article_id", "title", "ts", "main")).alias("r")
@@ -50,6 +57,7 @@ def dump_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     records.where(F.col("reason").isNotNull()).select("chunk_id", "record", "reason").write.mode(
         "errorifexists"
     ).parquet(f"{out}/quarantine")
+    records.unpersist()
     return spark.read.parquet(f"{out}/revisions").select(*REVISION_TABLE_COLUMNS)
 
 
