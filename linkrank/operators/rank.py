@@ -10,8 +10,9 @@ ranks sum to neither 1 nor |V|.
 
 Plan of one round, with P the session's shuffle partition count:
 
-* ``edges`` (src, chunk, dst) and ``vertices`` (title, out_degree) are
-  built once, checkpointed to the shared folder, then hash-partitioned into
+* The pages are checkpointed once, so the snapshot behind them is computed
+  a single time.  ``edges`` (src, chunk, dst) and ``vertices`` (title,
+  out_degree) are built from them, checkpointed, then hash-partitioned into
   P parts - edges on (src, chunk), vertices on title - and persisted.  A
   cached relation keeps its partitioning, so neither is shuffled again; if
   an executor is lost its blocks are rebuilt from the checkpoint files.
@@ -26,7 +27,9 @@ Plan of one round, with P the session's shuffle partition count:
 * The sums are left-joined onto the vertices, which already sit in the
   sums' partitioning, so the new state needs no further shuffle.
 * The new state is checkpointed, which cuts the lineage every round; a lost
-  executor costs at most one round of recomputation.
+  executor costs at most one round of recomputation.  Ranking until the
+  ranks settle also joins each state with the previous one, so there the
+  state goes through a written table instead (see ``write_stage``).
 
 No side is broadcast on a size estimate; the hints keep the joins
 partitioned however large the graph grows.
