@@ -122,3 +122,21 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value").alias("body")
     )
+
+
+def write_revisions(df: DataFrame, path: str) -> None:
+    """Store a revisions table ordered by revision time.
+
+    Rows are range-partitioned and sorted on ``ts_text``, so every file and
+    row group covers a narrow time range.  The cutoff filter that the
+    readers push into the scan (``ts_text <= cutoff``) can then skip whole
+    row groups by their min/max statistics instead of reading the history
+    after the cutoff.
+    """
+    (
+        df.select(*[f.name for f in REVISIONS.fields])
+        .repartitionByRange("ts_text")
+        .sortWithinPartitions("ts_text")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )

@@ -83,3 +83,14 @@ def test_rank_state_round_trip(spark):
         rank_state.write_rank_state(state, path, as_text=as_text)
         back = sorted(tuple(r) for r in rank_state.read_rank_state(spark, path, as_text=as_text).collect())
         assert back == sorted(tuple(r) for r in state.collect())
+
+
+def test_time_ordered_revisions_read_back(spark, sf0001):
+    from linkrank.sources.tables import read_revisions, write_revisions
+
+    folder = tempfile.mkdtemp(prefix="linkrank-revs-")
+    write_revisions(read_revisions(spark, sf0001), os.path.join(folder, "revisions.parquet"))
+    again = sorted(tuple(r) for r in read_revisions(spark, folder).collect())
+    assert again == sorted(tuple(r) for r in read_revisions(spark, sf0001).collect())
+    texts = [r["ts_text"] for r in spark.read.parquet(os.path.join(folder, "revisions.parquet")).collect()]
+    assert len(texts) == len(again)
