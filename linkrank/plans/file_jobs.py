@@ -16,7 +16,7 @@ from linkrank.operators import snapshot as snap
 from linkrank.operators import text as tx
 from linkrank.plans.rank_jobs import run_rank_job
 from linkrank.sources import files
-from linkrank.sources.records import THREE_TABS, dump_as_revisions
+from linkrank.sources.records import THREE_TABS, records_as_revisions
 from linkrank.sources.tables import read_whole_files
 from linkrank.sources.text_files import read_lines, read_records, write_alpha_buckets
 from linkrank.sources.text_output import write_kv
@@ -38,7 +38,10 @@ def pagerank_dump_files(
     """
     parse_cutoff(as_of)
     rk.check_rounds(rounds)
-    revisions = dump_as_revisions(dump_files_as_chunks(spark, input_path))
+    # Files are split across tasks at blank lines.  Where a file's separators
+    # are irregular a record can be read twice, but repeats of a revision
+    # change nothing here: only each article's newest revision is kept.
+    revisions = records_as_revisions(read_records(spark, input_path))
     pages = snap.link_snapshot(revisions, as_of).select("title", "links")
     return run_rank_job(spark, pages, rounds, out_dir)
 

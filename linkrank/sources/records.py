@@ -137,3 +137,19 @@ def dump_as_revisions(chunks: DataFrame) -> DataFrame:
         "main",
         F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
     )
+
+
+def records_as_revisions(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """Records read from files (one row each) in the column layout of the revisions table."""
+    rows = records.select(F.monotonically_increasing_id().alias("record_id"), F.col(text_col).alias("record"))
+    parsed = parse_records(rows, "record_id")
+    return parsed.select(
+        "rev_id",
+        "article_id",
+        "title",
+        "ts_text",
+        F.lit(None).cast("string").alias("editor"),
+        F.lit(None).cast("long").alias("editor_id"),
+        "main",
+        F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
+    )

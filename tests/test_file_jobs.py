@@ -52,3 +52,14 @@ def test_line_keys_over_record_files(spark, out_dir):
     assert got == {"REVISION": 2, "MAIN": 2}
     buckets = sorted(n for n in os.listdir(os.path.join(out_dir, "counts")) if n.startswith("bucket="))
     assert buckets == ["bucket=0", "bucket=1"]
+
+
+def test_pagerank_over_split_files_with_irregular_separators(spark, out_dir):
+    text = dump_text(HISTORY).replace("\n\nREVISION 3", "\n\n\nREVISION 3")
+    src = folder_with({"a.txt": text})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        got = {r["title"]: r["rank"] for r in file_jobs.pagerank_dump_files(spark, src, out_dir, 5, "2009-01-01T00:00:00Z").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got["D"] == pytest.approx(0.540309375, abs=1e-12) and got["B"] == pytest.approx(0.15)
