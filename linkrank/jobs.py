@@ -84,6 +84,7 @@ JOBS = {
     "group_summary": group_queries.group_summary,
     "grouped_pages_job": group_queries.grouped_pages_job,
     "group_rank_totals": group_queries.group_rank_totals,
+    "group_rank_totals_over_time": group_queries.group_rank_totals_over_time,
     # words
     "word_count_job": text_queries.word_count_job,
     "word_count_per_page": text_queries.word_count_per_page,

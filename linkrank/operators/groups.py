@@ -13,6 +13,8 @@ larger id to a smaller one never merge groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,20 @@ def degree_seed(latest: DataFrame) -> DataFrame:
     )
 
 
-def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
-    """Group of every title of a snapshot: (title, group_id, is_page).
+def link_groups(pages: DataFrame, max_passes: int = 64, keys: Sequence[str] = ()) -> DataFrame:
+    """Group of every title of a snapshot: (keys, title, group_id, is_page).
 
-    ``pages`` has title, article_id and links.  Stops as soon as a pass
-    changes no pointer; ``max_passes`` bounds chains of up to 2**64 pages.
+    ``pages`` has title, article_id and links (and the key columns, e.g.
+    cutoff, when several snapshots are grouped at once).  Stops as soon as
+    a pass changes no pointer; ``max_passes`` bounds chains of up to 2**64
+    pages.
     """
-    mentions = pages.select(F.col("article_id").alias("by"), F.explode("links").alias("title"))
-    first = mentions.groupBy("title").agg(F.min("by").alias("first_by"))
-    nodes = pages.select("title", "article_id").join(first, "title", "full_outer")
+    keys = list(keys)
+    mentions = pages.select(*keys, F.col("article_id").alias("by"), F.explode("links").alias("title"))
+    first = mentions.groupBy(*keys, "title").agg(F.min("by").alias("first_by"))
+    nodes = pages.select(*keys, "title", "article_id").join(first, [*keys, "title"], "full_outer")
     page_ptr = nodes.where(F.col("article_id").isNotNull()).select(
+        *keys,
         F.col("article_id").alias("id"),
         F.when(F.col("first_by") < F.col("article_id"), F.col("first_by"))
         .otherwise(F.col("article_id"))
@@ -51,27 +57,28 @@ def link_groups(pages: DataFrame, max_passes: int = 64) -> DataFrame:
     )
     ptr = stage = write_stage(page_ptr)
     for _ in range(max_passes):
-        hop = ptr.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"))
-        jumped = ptr.join(hop, "ptr", "left").select(
-            "id", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("ptr2") != F.col("ptr")).alias("moved")
+        hop = ptr.select(*keys, F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"))
+        jumped = ptr.join(hop, [*keys, "ptr"], "left").select(
+            *keys, "id", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("ptr2") != F.col("ptr")).alias("moved")
         )
         jumped = write_stage(jumped)
         moved = jumped.where(F.col("moved")).limit(1).count()
         drop_stage(stage)
         stage = jumped
-        ptr = jumped.select("id", "ptr")
+        ptr = jumped.select(*keys, "id", "ptr")
         if moved == 0:
             break
     else:
         raise RuntimeError("link groups did not settle; the parent chain is longer than expected")
-    roots = ptr.select(F.col("id").alias("anchor"), F.col("ptr").alias("group_id"))
+    roots = ptr.select(*keys, F.col("id").alias("anchor"), F.col("ptr").alias("group_id"))
     anchored = nodes.select(
+        *keys,
         "title",
         F.col("article_id").isNotNull().alias("is_page"),
         F.when(F.col("article_id").isNotNull(), F.col("article_id")).otherwise(F.col("first_by")).alias("anchor"),
     )
     # A page's anchor is itself; a non-page's anchor is its first linker.
-    groups = materialize(anchored.join(roots, "anchor").select("title", "group_id", "is_page"))
+    groups = materialize(anchored.join(roots, [*keys, "anchor"]).select(*keys, "title", "group_id", "is_page"))
     drop_stage(stage)
     return groups
 
@@ -105,10 +112,11 @@ def group_summary(groups: DataFrame, grouped_pages: DataFrame) -> DataFrame:
     )
 
 
-def group_rank_totals(groups: DataFrame, ranks: DataFrame) -> DataFrame:
+def group_rank_totals(groups: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rank sum and top title of every group (ties to the smallest title)."""
-    joined = groups.join(ranks.select("title", "rank"), "title")
-    return joined.groupBy("group_id").agg(
+    keys = list(keys)
+    joined = groups.join(ranks.select(*keys, "title", "rank"), [*keys, "title"])
+    return joined.groupBy(*keys, "group_id").agg(
         F.count(F.lit(1)).alias("n_titles"),
         F.sum("rank").alias("rank_sum"),
         F.min_by("title", F.struct((-F.col("rank")).alias("neg"), F.col("title"))).alias("top_title"),

@@ -10,7 +10,7 @@ from linkrank.operators import groups as gr
 from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
 from linkrank.operators.revisions import latest_revision, valid_revisions
-from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS
+from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS, STANDARD_CUTOFFS
 from linkrank.session import new_output_dir
 from linkrank.sources import files
 from linkrank.sources.grouped_pages import read_grouped_pages, write_grouped_pages
@@ -80,3 +80,23 @@ def group_rank_totals(
     return gr.group_rank_totals(gr.link_groups(pages), ranks).select(
         "group_id", "n_titles", "rank_sum", "top_title"
     )
+
+
+def group_rank_totals_over_time(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs=STANDARD_CUTOFFS,
+    rounds: int = DEFAULT_ROUNDS,
+) -> DataFrame:
+    """Total rank and top title of every first-mention group at several cutoffs.
+
+    All snapshots are grouped and ranked together, keyed by cutoff, so the
+    pointer-jumping passes and the ranking rounds are shared by every date.
+    One row per (as_of, group_id).
+    """
+    rk.check_rounds(rounds)
+    pages = rk.materialize(snap.link_snapshots(read_revisions(spark, data_dir), list(cutoffs)))
+    groups = gr.link_groups(pages, keys=["cutoff"])
+    ranks = rk.pagerank(pages.select("cutoff", "title", "links"), rounds, keys=["cutoff"])
+    totals = gr.group_rank_totals(groups, ranks, keys=["cutoff"])
+    return totals.select(F.col("cutoff").alias("as_of"), "group_id", "n_titles", "rank_sum", "top_title")

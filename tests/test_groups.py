@@ -47,3 +47,16 @@ def test_summary_and_job(spark, grouped, out_dir):
     assert sorted((r["group_id"], r["title"]) for r in back) == [(1, "A"), (1, "B"), (1, "C"), (3, "D"), (5, "G")]
     totals = {r["group_id"]: r for r in JOBS["group_rank_totals"](spark, grouped).collect()}
     assert totals[1]["n_titles"] == 3 and totals[5]["top_title"] == "G"
+
+
+def test_groups_over_time_equal_single_cutoffs(spark, sf0001):
+    rows = JOBS["group_rank_totals_over_time"](spark, sf0001).collect()
+    for cut in ("2002-01-01T00:00:00Z", "2007-01-01T00:00:00Z", "2009-01-01T00:00:00Z"):
+        year = int(cut[:4])
+        got = {r["group_id"]: (r["n_titles"], r["top_title"], r["rank_sum"]) for r in rows if r["as_of"].year == year}
+        single = {r["group_id"]: (r["n_titles"], r["top_title"], r["rank_sum"])
+                  for r in JOBS["group_rank_totals"](spark, sf0001, cut).collect()}
+        assert got.keys() == single.keys()
+        for g, (n, top, total) in single.items():
+            assert got[g][:2] == (n, top)
+            assert got[g][2] == pytest.approx(total, rel=1e-12)
