@@ -68,3 +68,23 @@ def test_partitioning_and_resume_do_not_matter(spark):
     for t, v in direct.items():
         assert resumed[t] == pytest.approx(v, rel=1e-12)
     assert direct == pytest.approx(brute_force(pages, 5), rel=1e-12)
+
+
+ALPHABET = st.sampled_from(list("ab Σσς\tİi̇\n\r\x0b\x0c\xa0,.[]'") + ["  ", "\t\t"])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(ALPHABET, max_size=12).map("".join), min_size=1, max_size=6))
+def test_tokens_and_lower_case_match_python(spark, lines):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from linkrank.functions.text import tokens
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, text string")
+    got = {r["i"]: (list(r["w"]), list(r["lw"])) for r in df.select(
+        "i", tokens("text").alias("w"), tokens(F.lower("text")).alias("lw")).collect()}
+    for i, t in enumerate(lines):
+        assert got[i][0] == re.findall(r"[^ \t\n\r\f]+", t)
+        assert got[i][1] == re.findall(r"[^ \t\n\r\f]+", t.lower())
