@@ -27,8 +27,8 @@ from linkrank.llm.tables import Stages
 MAX_TRAINING_ROWS = 20_000
 BUCKETS = 4096  # word hashes
 EVIDENCE = 60  # a text counts as at most so many independent words
-MAX_STEPS = 100
-CLOSE = 1e-4  # stop when no domain is further from its target than this share of all tokens
+MAX_STEPS = 60
+CLOSE = 1e-3  # stop when no domain is further from its target than this share of all tokens
 
 
 def words(text: str | Column) -> Column:

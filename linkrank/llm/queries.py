@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.mixing import mixing_rates
+from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.packing import pack_documents
 from linkrank.llm.surrogates import replace_entities
 from linkrank.llm.tables import table
+from linkrank.llm.top_products import top_products
 from linkrank.llm.toxicity import fit_toxicity
+from linkrank.llm.vectors import clean_vectors
 
 TOXIC_AT = 0.7
 
@@ -87,3 +90,21 @@ def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets, and how many there are."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_entities(docs, SURROGATE_KEY, count="replaced")
+
+
+def every_hundredth(key: str = "key"):
+    return F.col(key) % 100 == 0
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every hundredth embedding."""
+    vectors = clean_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    found = nearest_neighbours(vectors, every_hundredth())
+    return found.select("query_id", "rank", F.col("key").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, on components in 1024ths."""
+    vectors = clean_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    whole = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")))
+    return top_products(whole, every_hundredth()).withColumnRenamed("key", "vec_id")

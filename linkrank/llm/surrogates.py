@@ -51,7 +51,12 @@ PATTERNS = {
     "secret": rf"(?<![{_WORD}])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{{20,}}(?![{_WORD}])",
     "name": r"(?<!\p{L})(?=\p{Lu})(?:" + "|".join(" ".join(GIVEN_NAMES).split()) + r") \p{Lu}\p{Ll}+(?!\p{L})",
 }
-ENTITY = "|".join(PATTERNS.values())
+# Only names have neither a digit nor an @ near their start, so most words are passed over at once.
+ENTITY = (
+    rf"(?<![{_WORD}])(?:(?=[^\d@\s]{{0,64}}[\d@])(?:"
+    + "|".join(p for kind, p in PATTERNS.items() if kind != "name")
+    + f")|{PATTERNS['name']})"
+)
 
 
 def _number(seed: Column, salt: Column | int) -> Column:
@@ -66,13 +71,17 @@ def _pick(text: Column | str, seed: Column, salt: Column | int) -> Column:
 def _reletter(value: Column, seed: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """The value with every letter and digit exchanged for another of its kind."""
 
-    def one(char: Column, at: Column) -> Column:
-        out = F.when(F.lit(False), char)
-        for letters in alphabets:
-            out = out.when(F.instr(F.lit(letters), char) > 0, _pick(letters, seed, at))
-        return out.otherwise(char)
+    def all_with(seed: Column) -> Column:
+        def one(char: Column, at: Column) -> Column:
+            out = F.when(F.lit(False), char)
+            for letters in alphabets:
+                out = out.when(F.instr(F.lit(letters), char) > 0, _pick(letters, seed, at))
+            return out.otherwise(char)
 
-    return F.array_join(F.transform(F.split(value, ""), one), "")
+        return F.array_join(F.transform(F.split(value, ""), one), "")
+
+    # Inside a one-element array the seed is computed once, not once a letter.
+    return F.get(F.transform(F.array(seed), all_with), F.lit(0))
 
 
 def _given_name(name: Column, seed: Column) -> Column:
