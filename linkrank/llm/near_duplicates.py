@@ -14,8 +14,8 @@
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
 5. Buckets that still hold several groups are compared again between those
-   groups, round after round against another text of the bucket each, until
-   a round over all of them finds no new link.
+   groups, round after round against a few other texts of the bucket, until a
+   round over all of them finds no new link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from linkrank.llm.tables import Stages
 
 SHINGLE = 5
 SIMILARITY = 0.8
+PIVOTS = 4  # texts of an unsettled bucket that its others are compared with in a round
 BANDS = 24
 ROWS = 8
 
@@ -176,11 +177,13 @@ def near_duplicate_groups(
     members = nodes.select("node", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("other")).where("n > 1")
     buckets = stages.write(members.join(crowded, "band").select("band", "node", "other"), "buckets")
+    # Most texts share no band with another; the comparisons below only move the rest.
+    compared = stages.write(nodes.select("node", "shingles").join(buckets.select("node").distinct(), "node"), "compared")
 
     def linked(pairs: DataFrame, step: str) -> DataFrame:
         """Those pairs (node, other) whose shingle sets are similar enough."""
-        left = nodes.select("node", F.col("shingles").alias("a"))
-        right = nodes.select(F.col("node").alias("other"), F.col("shingles").alias("b"))
+        left = compared.select("node", F.col("shingles").alias("a"))
+        right = compared.select(F.col("node").alias("other"), F.col("shingles").alias("b"))
         both = pairs.join(left, "node").join(right, "other")
         return stages.write(both.where(similar(similarity)("a", "b")).select("node", "other"), step)
 
@@ -195,9 +198,10 @@ def near_duplicate_groups(
         spread = placed.groupBy("band").agg(
             F.min("group").alias("low"),
             F.max("group").alias("high"),
-            F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("pivot"),
+            F.array(*[F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(PIVOTS * turn + i))) for i in range(PIVOTS)]).alias("pivots"),
         )
-        split = placed.join(spread.where("low != high").select("band", "pivot"), "band")
+        split = placed.join(spread.where("low != high").select("band", "pivots"), "band")
+        split = split.select("node", "group", F.explode(F.array_distinct("pivots")).alias("pivot"))
         pairs = split.where(F.col("group") != F.col("pivot.group")).select(
             F.greatest("node", "pivot.node").alias("node"), F.least("node", "pivot.node").alias("other")
         )

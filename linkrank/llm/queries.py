@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.licenses import scan_licenses
 from linkrank.llm.mixing import mixing_rates
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.near_duplicates import near_duplicate_groups
@@ -16,6 +17,8 @@ from linkrank.llm.tables import table
 from linkrank.llm.top_products import top_products
 from linkrank.llm.toxicity import fit_toxicity
 from linkrank.llm.vectors import clean_vectors
+from linkrank.llm.warc import register_warc
+from linkrank.session import new_output_dir
 
 TOXIC_AT = 0.7
 
@@ -108,3 +111,56 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = clean_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     whole = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")))
     return top_products(whole, every_hundredth()).withColumnRenamed("key", "vec_id")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice or text in the documents, with its place and how much of it is there."""
+    return scan_licenses(table(spark, data_dir, "documents"))
+
+
+LEAST_REVISIT = 1000
+
+
+def archive_pages(pages: DataFrame, folder: str) -> None:
+    """Write (page_id, url, html) as WARC files; equal large payloads are stored once.
+
+    Of pages with the same payload of at least 1000 bytes, the one with the
+    largest id is a response and the others refer to it.
+    """
+    rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    rows = rows.withColumn("payload_digest", F.sha1("payload")).withColumn("payload_length", F.octet_length("payload").cast("long"))
+    first = rows.where(F.col("payload_length") >= LEAST_REVISIT).groupBy("payload_digest").agg(F.max("page_id").alias("original"))
+    revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), F.lit(False))
+
+    def name(key: str):
+        return F.concat(F.lit("urn:page:"), F.col(key).cast("string"))
+
+    records = rows.join(first, "payload_digest", "left").select(
+        F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"),
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"),
+        F.when(revisit, name("original")).alias("refers_to"),
+        "payload_digest",
+        "payload_length",
+        F.when(~revisit, F.col("payload")).alias("payload"),
+    )
+    records.write.format("warc").mode("append").save(folder)
+
+
+def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then list the archives' records from their headers alone."""
+    pages = table(spark, data_dir, "pages")
+    register_warc(spark)
+    folder = new_output_dir(spark, "archives")
+    archive_pages(pages, folder)
+
+    def page(name: str):
+        return F.try_to_number(F.substring_index(name, ":", -1), F.lit("9" * 19)).cast("long")
+
+    return spark.read.format("warc").option("payload", "false").load(folder).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
