@@ -12,6 +12,7 @@ from linkrank.llm.mixing import mixing_rates
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.packing import pack_documents
+from linkrank.llm.repeats import remove_repeats
 from linkrank.llm.surrogates import replace_entities
 from linkrank.llm.tables import table
 from linkrank.llm.top_products import top_products
@@ -164,3 +165,8 @@ def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes or more that occur elsewhere, and what stays."""
+    return remove_repeats(table(spark, data_dir, "documents"), with_text=False)

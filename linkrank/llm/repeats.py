@@ -13,10 +13,9 @@ without sorting all suffixes of the corpus in one place:
 3. For every anchor string with several surroundings, their suffixes from
    the anchor on are sorted.  A scan of the common-prefix lengths with a stack
    yields the tree of intervals: groups of suffixes and the length all of
-   them share.  Where the bytes to the left of a group differ (left-diverse),
-   the group is a maximal repeat with all its occurrences; where they agree,
-   the match extends to the left.  Left and right match together tell which
-   bytes belong to a repeated window.
+   them share.  While the bytes to the left of two members agree, their match
+   extends to the left; where they become diverse it is maximal.  Left and
+   right match together tell which bytes belong to a repeated window.
 4. Groups larger than ``GROUP`` surroundings would be too much for one task.
    Their windows are hashed and counted instead, which is exact as well and
    spreads over all tasks.
@@ -36,10 +35,12 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.near_duplicates import mix
 from linkrank.llm.tables import Stages
+from linkrank.llm.vectors import blocks
 
 SPAN = 400
 GRAM = 100
 GROUP = 20_000
+BATCH = 5_000  # surroundings that a task compares at a time, about
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -61,41 +62,29 @@ def anchors(data: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndar
     """Positions and hashes of the strings chosen by at least one window of the text."""
     hashes = gram_hashes(data, gram)
     wide = span - gram + 1
-    lowest, reach = hashes, 1
-    while reach < wide:  # minimum over growing windows
+    lowest = over_windows(np.minimum, hashes, wide)
+    # A string is chosen if the highest of these minima around it is its own hash.
+    edge = np.zeros(wide - 1, np.uint64)
+    chosen = np.flatnonzero(over_windows(np.maximum, np.concatenate([edge, lowest, edge]), wide) == hashes)
+    return chosen, hashes[chosen]
+
+
+def over_windows(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
+    """``best`` (minimum or maximum) over each run of ``wide`` values."""
+    reach = 1
+    while reach < wide:
         step = min(reach, wide - reach)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
+        values = best(values[:-step], values[step:])
         reach += step
-    # The first place of the minimum: the next position at or after the window's start that holds it.
-    order = np.lexsort((np.arange(len(hashes)), hashes))
-    starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]] | (lowest == np.r_[hashes[:1], hashes[: len(lowest) - 1]]))
-    sorted_hashes = hashes[order]
-    low, high = np.searchsorted(sorted_hashes, lowest[starts]), np.searchsorted(sorted_hashes, lowest[starts], side="right")
-    single = high - low == 1
-    chosen = [order[low[single]]]
-    if not single.all():  # repeated strings inside one text: look at every window
-        many = np.isin(lowest, lowest[starts[~single]])
-        at = np.flatnonzero(many)
-        places = np.flatnonzero(np.isin(hashes, lowest[at]))
-        by_hash = np.lexsort((places, hashes[places]))
-        places = places[by_hash]
-        rank = np.searchsorted(sorted_hashes, hashes[places]).astype(np.int64) * (len(hashes) + 1) + places
-        want = np.searchsorted(sorted_hashes, lowest[at]).astype(np.int64) * (len(hashes) + 1) + at
-        chosen.append(places[np.searchsorted(rank, want)])
-    positions = np.unique(np.concatenate(chosen))
-    return positions, hashes[positions]
+    return values
 
 
 def shared_right(a: bytes, b: bytes) -> int:
     return len(commonprefix([a, b]))
 
 
-def repeat_groups(rights: list[bytes], lefts: list[bytes]) -> Iterator[tuple[int, list[int]]]:
-    """(common length, members) of the common-prefix intervals whose members differ to the left.
-
-    Smaller intervals come before the larger ones that hold them.  ``lefts``
-    are the bytes before each suffix, nearest first.
-    """
+def prefix_intervals(rights: list[bytes]) -> Iterator[tuple[int, list[int]]]:
+    """(common length, members) of every common-prefix interval; smaller ones before those that hold them."""
     order = sorted(range(len(rights)), key=rights.__getitem__)
     common = [shared_right(rights[a], rights[b]) for a, b in zip(order, order[1:], strict=False)] + [-1]
     stack: list[tuple[int, int]] = []  # (common length, first place)
@@ -103,17 +92,18 @@ def repeat_groups(rights: list[bytes], lefts: list[bytes]) -> Iterator[tuple[int
         start = place
         while stack and stack[-1][0] > length:
             shared, start = stack.pop()
-            members = order[start : place + 1]
-            if len({lefts[m][:1] for m in members}) > 1 or any(not lefts[m] for m in members):
-                yield shared, members
-            else:  # the repeat goes on to the left; its members still match here
-                yield shared, members
+            yield shared, order[start : place + 1]
         if length >= 0 and (not stack or stack[-1][0] < length):
             stack.append((length, start))
 
 
 def matched(rights: list[bytes], lefts: list[bytes], span: int) -> list[list[tuple[int, int]]]:
-    """For each suffix the stretches [-left, right) that it shares with another one over ``span`` bytes or more."""
+    """For each suffix the maximal stretches [-left, right) of ``span`` bytes or more that it shares with another one.
+
+    ``lefts`` are the bytes before each suffix, nearest first.  When an
+    interval joins smaller ones, its members are put in order of their left
+    contexts: the match of two neighbours ends where these begin to differ.
+    """
     by_left = sorted(range(len(lefts)), key=lefts.__getitem__)
     rank = {m: i for i, m in enumerate(by_left)}
     found: list[list[tuple[int, int]]] = [[] for _ in rights]
@@ -127,7 +117,7 @@ def matched(rights: list[bytes], lefts: list[bytes], span: int) -> list[list[tup
             m = home[m]
         return m
 
-    for shared, members in repeat_groups(rights, lefts):
+    for shared, members in prefix_intervals(rights):
         roots = sorted({root(m) for m in members}, key=lambda r: -len(merged.get(r, (0,))))
         ranks = merged.pop(roots[0], [rank[roots[0]]])
         for other in roots[1:]:
@@ -178,7 +168,7 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
                         rows.append((key, at, h - (1 << 63), name.digest()))
             yield pd.DataFrame(rows, columns=["text_hash", "at", "anchor", "around"])
 
-    places = stages.write(texts.select("text_hash", "text").mapInPandas(find, "text_hash string, at int, anchor long, around binary"), "anchors")
+    places = stages.write(texts.select("text_hash", "text").mapInPandas(find, "text_hash binary, at int, anchor long, around binary"), "anchors")
     kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "at")).alias("sample"))
     kinds = stages.write(kinds, "kinds")
     sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -197,8 +187,13 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
     contexts = stages.write(texts.select("text_hash", "text").join(cut, "text_hash").mapInPandas(surroundings, fields), "contexts")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        hits = matched([bytes(x) for x in rows["after"]], [bytes(x) for x in rows["before"]], span)
-        out = [(anchor, around, a, b) for anchor, around, spans in zip(rows["anchor"], rows["around"], hits, strict=True) for a, b in _join(spans)]
+        groups: dict[int, list] = {}
+        for anchor, *rest in zip(rows["anchor"], rows["around"], rows["before"], rows["after"], strict=True):
+            groups.setdefault(anchor, []).append(rest)
+        out = []
+        for anchor, members in groups.items():
+            hits = matched([m[2] for m in members], [m[1] for m in members], span)
+            out += [(anchor, m[0], a, b) for m, spans in zip(members, hits, strict=True) for a, b in _join(spans)]
         return pd.DataFrame(out, columns=["anchor", "around", "from", "to"])
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,7 +205,9 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
                 yield pd.DataFrame({"anchor": anchor, "around": around, "from": [i - len(before) for i in starts], "window": names})
 
     ranges = "anchor long, around binary, from int, to int"
-    usual = contexts.where(F.col("kinds") <= group).groupBy("anchor").applyInPandas(compare, ranges)
+    usual = contexts.where(F.col("kinds") <= group)
+    parts = F.pmod("anchor", F.lit(blocks(usual.count(), BATCH))).alias("part")
+    usual = usual.groupBy(parts).applyInPandas(compare, ranges)
     hashed = contexts.where(F.col("kinds") > group).mapInPandas(windows, "anchor long, around binary, from int, window binary")
     common = hashed.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     large = hashed.join(common, "window").select("anchor", "around", "from", (F.col("from") + span).cast("int").alias("to"))
@@ -232,7 +229,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
     texts are empty; repeated rows are copies of each other.
     """
     stages = Stages(docs.sparkSession, "kept")
-    rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_hash", F.sha2("text", 256))
+    rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_hash", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     copies = rows.groupBy("text_hash").agg(F.count("*").alias("copies"))
     first = Window.partitionBy("text_hash").orderBy("text_hash")
     single = rows.select("text_hash", "text").withColumn("place", F.row_number().over(first)).where("place = 1")
@@ -256,6 +253,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
                 out.append((*row, left) if with_text else row)
             yield pd.DataFrame(out, columns=["text_hash", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text)
 
-    fields = "text_hash string, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
+    fields = "text_hash binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     results = texts.join(repeated_spans(texts, span), "text_hash", "left").mapInPandas(cut, fields)
     return rows.select(key, "text_hash").join(results, "text_hash").drop("text_hash")
