@@ -51,12 +51,17 @@ def alpha_bucket(key: Column | str, n_buckets: int) -> Column:
         raise ValueError("n_buckets must be at least 1")
     if n_buckets == 1:
         return F.lit(0)
-    first = F.substring(F.lower(F.substring(_col(key), 1, 1)), 1, 1)
+    first = F.substring(fold_case(F.substring(_col(key), 1, 1)), 1, 1)
     code = F.ascii(first)
     letter = F.floor(F.lit(n_buckets - 2) * (code - 97) / 25).cast("int")
     return F.when(first.rlike("^[a-z]$"), letter).otherwise(F.lit(n_buckets - 1))
 
 
+def fold_case(text: Column | str) -> Column:
+    """Full Unicode lower-casing, whatever the machine's language (final sigma, dotted I)."""
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
+
+
 def hash_shard(key: Column | str, n_shards: int) -> Column:
     """Shard of a key from a seeded 64-bit hash: stable across runs and inputs."""
     return F.pmod(F.xxhash64(_col(key)), F.lit(n_shards)).cast("int")

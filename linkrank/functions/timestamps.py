@@ -87,12 +87,12 @@ def lenient_ts(c: Column | str) -> Column:
     year, month, day, hour, minute, second = part
     months = month - 1
     first = F.try_make_timestamp_ntz(
-        (year + F.floor(months / 12)).cast("int"),
+        (year + F.floor(months / 12)).try_cast("int"),
         (F.pmod(months, F.lit(12)) + 1).cast("int"),
         F.lit(1),
         F.lit(0),
         F.lit(0),
         F.lit(0),
     )
-    shift = F.make_dt_interval((day - 1).cast("int"), hour.cast("int"), minute.cast("int"), second.cast("double"))
+    shift = F.make_dt_interval(*[n.try_cast("int") for n in (day - 1, hour, minute)], second.cast("double"))
     return F.when(c.rlike(LENIENT_PATTERN), first + shift)

@@ -282,29 +282,32 @@ def until_converged(
 ) -> tuple[DataFrame, int]:
     """Rank until the ranks are within relative ``eps`` of the fixed point.
 
-    The update contracts by ``damping`` in the L1 norm, so after a round
-    whose total change is d, every rank is within d * damping / (1 -
-    damping) of the fixed point.  Ranks are at least ``base``, so stopping
-    once that bound is below eps * base bounds every relative error by eps.
+    If no rank changed by more than d in a round, every rank is within d /
+    base of its fixed point, relative to it: the changes still to come are at
+    most what a start value of d at every title would add up to.  Stopping at
+    d = eps * base / 2 therefore holds whatever the size of the graph.
+    Raises RuntimeError if ``max_rounds`` are not enough.
     Each round is written as a table that keeps the previous rank beside
-    the new one, so the total change is a scan of that table.
+    the new one, so the largest change is a scan of that table.
     Returns the final state and the number of rounds run.
     """
     keys = list(keys)
     graph = build_graph(pages, keys)
     state = stage = write_stage(initial_state(graph))
-    tol = eps * BASE * (1 - DAMPING) / DAMPING
+    tol = eps * BASE / 2
     rounds = 0
     for k in range(1, max_rounds + 1):
         prev = state.select(*keys, "title", F.col("rank").alias("prev"))
         new = write_stage(rank_round(graph, state).join(prev.hint("shuffle_hash"), [*keys, "title"], "left"))
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         drop_stage(stage)
         stage = new
         state = new.select(*keys, "title", "out_degree", "rank")
         rounds = k
         if (change or 0.0) <= tol:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle within {max_rounds} rounds")
     graph.release()
     out = materialize(state.select(*keys, "title", "rank", F.col("out_degree").isNotNull().alias("is_page")))
     drop_stage(stage)

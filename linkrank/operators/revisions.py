@@ -129,7 +129,7 @@ def late_revisions(revisions: DataFrame, min_delay_seconds: int = 86400) -> Data
         F.col("r.ts").alias("ts"),
         F.col("r.ingested_at").alias("first_ingested_at"),
     ).withColumn(
-        "delay_seconds", F.expr("timestampdiff(SECOND, ts, first_ingested_at)").cast("long")
+        "delay_seconds", F.expr("cast(cast(first_ingested_at - ts as interval second) as bigint)")
     )
     return out.where(F.col("delay_seconds") > min_delay_seconds)
 

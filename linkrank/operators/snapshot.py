@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import clean_links, link_tokens
+from linkrank.functions.text import clean_links, fold_case, link_tokens
 from linkrank.functions.timestamps import parse_cutoff
 from linkrank.operators.revisions import (
     latest_at_cutoffs,
@@ -131,10 +131,10 @@ def most_linked_titles(vertices: DataFrame, k: int) -> DataFrame:
 def case_only_link_misses(vertices: DataFrame) -> DataFrame:
     """Red links that equal a page title once both are lower-cased."""
     red = vertices.where(~F.col("is_page")).select(
-        F.col("title").alias("target"), F.lower("title").alias("folded"), F.col("in_degree").alias("n_inlinks")
+        F.col("title").alias("target"), fold_case("title").alias("folded"), F.col("in_degree").alias("n_inlinks")
     )
     pages = vertices.where(F.col("is_page")).select(
-        F.col("title").alias("page_title"), F.lower("title").alias("folded")
+        F.col("title").alias("page_title"), fold_case("title").alias("folded")
     )
     return red.join(pages, "folded").select("target", "page_title", "n_inlinks")
 

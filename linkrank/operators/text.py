@@ -14,40 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import WORD_PATTERN, tokens
-
-# Largest pattern list accepted; the list is compiled into the plan.
-MAX_PATTERNS = 10_000
-
-
-def fold_case(text: Column) -> Column:
-    """Full Unicode lower-casing without locale rules (final sigma, dotted I)."""
-    return F.lower(text)
+from linkrank.functions.text import WORD_PATTERN, fold_case, tokens
 
 
 def strip_patterns(text: Column, patterns: Sequence[str]) -> Column:
     """Delete every match of each pattern, in order, from the text.
 
     Each pattern applies to the result of the previous one, so a deletion
-    can join neighbours into a new match for a later pattern.
+    can join neighbours into a new match for a later pattern.  The patterns
+    are one array constant, so a long list does not deepen the plan.
     """
-    out = text
-    for p in patterns:
-        out = F.regexp_replace(out, F.lit(p), F.lit(""))
-    return out
+    if not patterns:
+        return text
+    listed = F.array(*[F.lit(p) for p in patterns])
+    return F.aggregate(listed, text, lambda out, p: F.regexp_replace(out, p, F.lit("")))
 
 
 def ordered_patterns(patterns: DataFrame) -> list[str]:
     """Distinct patterns in pattern_id order (a repeat keeps its first place).
 
-    The pattern table is a small side file; it is read once, checked
-    against MAX_PATTERNS, and becomes literals in the plan.
+    The pattern table is a side file that does not grow with the text; it
+    is read once and becomes a constant in the plan.
     """
     first = patterns.groupBy("pattern").agg(F.min("pattern_id").alias("pid"))
-    rows = first.orderBy("pid").limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} skip patterns")
-    return [r["pattern"] for r in rows]
+    return [r["pattern"] for r in first.orderBy("pid").collect()]
 
 
 def token_rows(lines: DataFrame, text: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -121,38 +111,11 @@ def top_words_per_key(counts: DataFrame, key: str, k: int) -> DataFrame:
     return ranked.where(F.col("position") <= k).select(key, F.col("position").cast("int"), "word", "n")
 
 
-def approx_top_words(words: DataFrame, k: int, capacity: int = 4000) -> DataFrame:
-    """Approximate top k words in one pass with bounded memory per task.
-
-    Every task keeps a Misra-Gries summary of at most ``capacity`` words:
-    each Arrow batch's counts are merged in, and when more than
-    ``capacity`` words are held the (capacity+1)-th largest count is
-    subtracted from all of them and the non-positive ones dropped.  The
-    task summaries are then summed per word.  Each estimate is at most N /
-    (capacity + 1) below the true count (N all tokens), so with the default
-    capacity the error stays under 0.00025 N.
-    """
-    cap = int(capacity)
-
-    def summarise(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > cap:
-                cut = summary.nlargest(cap + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({"word": summary.index.astype(str), "n_est": summary.values.astype("int64")})
-
-    summaries = words.select("word").mapInPandas(summarise, schema="word string, n_est long")
-    merged = summaries.groupBy("word").agg(F.sum("n_est").alias("n_est"))
-    return merged.orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
-
-
+def approx_top_words(words: DataFrame, k: int, capacity: int = 10_000) -> DataFrame:
+    """Approximate top k words in one pass, from sketches of at most ``capacity`` words."""
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(capacity)})").alias("top"))
+    found = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").alias("n_est"))
+    return found.orderBy(F.col("n_est").desc(), F.col("word").asc())
 
 
 def tokenize(lines: DataFrame, text_col: str = "text") -> DataFrame:

@@ -114,7 +114,7 @@ def pagerank_as_of_from_dump(
     out = out_dir or new_output_dir(spark, "dump_pagerank")
     revisions = rec.dump_as_revisions(read_dump_chunks(spark, data_dir))
     pages = snap.link_snapshot(revisions, as_of).select("title", "links")
-    return run_rank_job(spark, pages, rounds, out)
+    return run_rank_job(spark, pages, rounds, out, settings=f"dump table {data_dir} as of {as_of}")
 
 
 def parse_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def parse_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading key of every non-empty line of every tab-separated record."""
-    records = rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS)
+    records = rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS, strip=False)
     lines = records.select(
         "blob_id", "record_no", F.posexplode(rec.record_lines(F.col("record"))).alias("pos", "line")
     )
@@ -138,7 +138,7 @@ def line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_record_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, non-empty lines and record bytes of the tab-separated input."""
-    return _record_profile(rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS))
+    return _record_profile(rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS, strip=False))
 
 
 def line_key_count_job(
@@ -151,7 +151,7 @@ def line_key_count_job(
     """
     out = out_dir or new_output_dir(spark, "line_key_count")
     files.require_new(spark, out)
-    records = rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS)
+    records = rec.cut_records(read_tagged_blobs(spark, data_dir), "blob_id", sep=rec.THREE_TABS, strip=False)
     lines = records.select(F.explode(rec.record_lines(F.col("record"))).alias("line"))
     counts = lines.groupBy(rec.line_key(F.col("line")).alias("key")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("bucket", alpha_bucket("key", n_buckets))

@@ -17,17 +17,10 @@ from linkrank.operators import text as tx
 from linkrank.plans.rank_jobs import run_rank_job
 from linkrank.sources import files
 from linkrank.sources.records import THREE_TABS, records_as_revisions
-from linkrank.sources.tables import read_whole_files
 from linkrank.sources.text_files import read_lines, read_records, write_alpha_buckets
 from linkrank.sources.text_output import write_kv
 
 
-def dump_files_as_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Dump files as (chunk_id, path, body), one row per file."""
-    whole = read_whole_files(spark, path)
-    return whole.select(F.xxhash64("path").alias("chunk_id"), "path", "body")
-
-
 def pagerank_dump_files(
     spark: SparkSession, input_path: str, out_dir: str, rounds: int, as_of: str
 ) -> DataFrame:
@@ -43,7 +36,7 @@ def pagerank_dump_files(
     # change nothing here: only each article's newest revision is kept.
     revisions = records_as_revisions(read_records(spark, input_path))
     pages = snap.link_snapshot(revisions, as_of).select("title", "links")
-    return run_rank_job(spark, pages, rounds, out_dir)
+    return run_rank_job(spark, pages, rounds, out_dir, settings=f"dump files {input_path} as of {as_of}")
 
 
 def word_count_files(
@@ -63,15 +56,13 @@ def word_count_files(
     files.require_new(spark, out_dir)
     patterns: list[str] = []
     for f in skip_files or []:
-        rows = read_lines(spark, f).select("text").limit(tx.MAX_PATTERNS + 1).collect()
-        patterns.extend(r["text"] for r in rows if r["text"] and r["text"] not in patterns)
-    if len(patterns) > tx.MAX_PATTERNS:
-        raise ValueError(f"more than {tx.MAX_PATTERNS} skip patterns")
+        patterns.extend(r["text"] for r in read_lines(spark, f).select("text").collect() if r["text"])
+    patterns = list(dict.fromkeys(patterns))
     lines = read_lines(spark, input_path)
     counts = tx.word_count_filtered(lines, ignore_case, patterns)
     write_kv(counts, f"{out_dir}/counts", "word", "n", ordered=True)
     counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_words")).write.parquet(f"{out_dir}/totals")
-    return spark.read.text(f"{out_dir}/counts").select(
+    return spark.read.text(f"{out_dir}/counts", lineSep="\n").select(
         F.expr("substr(value, 1, length(value) - length(substring_index(value, '\\t', -1)) - 1)").alias("word"),
         F.substring_index("value", "\t", -1).cast("long").alias("n"),
     )

@@ -26,8 +26,7 @@ def _latest_and_pages(spark: SparkSession, data_dir: str, as_of: str):
 
 def degree_seed(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw link count and seed score of every article's latest revision."""
-    latest, _ = _latest_and_pages(spark, data_dir, as_of)
-    return gr.degree_seed(latest)
+    return gr.degree_seed(latest_revision(valid_revisions(read_revisions(spark, data_dir), parse_cutoff(as_of))))
 
 
 def link_groups(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

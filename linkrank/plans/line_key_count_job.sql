@@ -1,6 +1,6 @@
 -- Lines per leading key over the tab-separated records, with the alphabetical bucket of the key.
 WITH pieces AS (
-  SELECT list_filter(list_transform(string_split(body, chr(9) || chr(9) || chr(9)), lambda p: regexp_replace(p, '^\n+', '')), lambda p: p <> '') AS recs FROM tagged_blobs
+  SELECT list_filter(string_split(body, chr(9) || chr(9) || chr(9)), lambda p: p <> '') AS recs FROM tagged_blobs
 ), r AS (SELECT unnest(recs) AS record FROM pieces),
 l AS (SELECT unnest(list_filter(string_split(record, chr(10)), lambda x: x <> '')) AS line FROM r),
 k AS (SELECT split_part(line, ' ', 1) AS key FROM l)

@@ -61,7 +61,7 @@ def pagerank_from_adjacency(
     rk.check_rounds(rounds)
     out = out_dir or new_output_dir(spark, "adjacency_ranks")
     pages = parse_adjacency(read_adjacency_lines(spark, data_dir)).select("title", "links")
-    return run_rank_job(spark, pages, rounds, out, write_graph=False)
+    return run_rank_job(spark, pages, rounds, out, write_graph=False, settings=f"adjacency {data_dir}")
 
 
 def parse_rank_state_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def resume_pagerank(
     rk.check_rounds(rounds)
     out = out_dir or new_output_dir(spark, "resume")
     _, pages, others, init = _saved_graph(spark, data_dir)
-    return run_rank_job(spark, pages, rounds, out, init=init, extra_titles=others, write_graph=False)
+    return run_rank_job(spark, pages, rounds, out, init=init, extra_titles=others, write_graph=False, settings=f"state {data_dir}")
 
 
 def ranks_text_output(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

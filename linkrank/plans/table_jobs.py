@@ -159,6 +159,8 @@ def incremental_snapshot_merge(
     state_dir = out_dir or new_output_dir(spark, "snapshot_state")
     revisions = read_revisions(spark, data_dir)
     store_snapshot(spark, revisions, date_from, state_dir)
-    between = valid_revisions(revisions, b).where(F.col("ts") > a.literal).drop("ts")
+    # The raw text orders like the time, so the scan can skip older rows.
+    later = revisions.where(F.col("ts_text") > F.lit(a.text))
+    between = valid_revisions(later, b).where(F.col("ts") > a.literal).drop("ts")
     advance_snapshot(spark, state_dir, between)
     return read_keyed(spark, f"{state_dir}/snapshot").select("title", "article_id", "links")

@@ -60,7 +60,7 @@ def write_adjacency(pages: DataFrame, path: str) -> None:
 
 def read_lines(spark, path: str) -> DataFrame:
     """Read text lines written by write_lines as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_adjacency(spark, path: str) -> DataFrame:

@@ -35,6 +35,13 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder in one step; fails if that is not possible."""
+    fs, p = _fs_path(spark, path)
+    if not fs.rename(p, _fs_path(spark, to)[1]):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
     fs, p = _fs_path(spark, path)

@@ -92,6 +92,6 @@ def write_rank_state(state: DataFrame, path: str, as_text: bool = False) -> None
 def read_rank_state(spark, path: str, as_text: bool = False) -> DataFrame:
     """Load state saved by write_rank_state as (title, rank, links)."""
     if as_text:
-        lines = spark.read.text(path).withColumnRenamed("value", "line")
+        lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
         return parse_rank_state_lines(lines).withColumnRenamed("score", "rank")
     return spark.read.parquet(path).select("title", "rank", "links")

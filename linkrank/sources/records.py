@@ -24,21 +24,22 @@ REASONS = ("short", "bad_id", "no_title", "bad_ts")
 _LONG = r"^[+-]?[0-9]+$"
 
 
-def record_array(body: Column, sep: str = BLANK_LINE) -> Column:
-    """The records of a body as an array: leading line feeds removed, empties skipped."""
+def record_array(body: Column, sep: str = BLANK_LINE, strip: bool = True) -> Column:
+    """The records of a body as an array, empties skipped; ``strip`` removes leading line feeds first."""
     pieces = F.split(body, _regex_literal(sep))
-    stripped = F.transform(pieces, lambda p: F.regexp_replace(p, r"^\n+", ""))
-    return F.filter(stripped, lambda p: p != "")
+    if strip:
+        pieces = F.transform(pieces, lambda p: F.regexp_replace(p, r"^\n+", ""))
+    return F.filter(pieces, lambda p: p != "")
 
 
-def cut_records(df: DataFrame, id_col: str, body_col: str = "body", sep: str = BLANK_LINE) -> DataFrame:
+def cut_records(df: DataFrame, id_col: str, body_col: str = "body", sep: str = BLANK_LINE, strip: bool = True) -> DataFrame:
     """One row per record: (id_col, record_no, record), record_no counting from 1.
 
     The cut happens inside each row, so a record never crosses a task and
     no window or shuffle is needed to number records.
     """
     return df.select(
-        F.col(id_col), F.posexplode(record_array(F.col(body_col), sep)).alias("pos", "record")
+        F.col(id_col), F.posexplode(record_array(F.col(body_col), sep, strip)).alias("pos", "record")
     ).select(id_col, (F.col("pos") + 1).alias("record_no"), "record")
 
 

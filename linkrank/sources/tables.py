@@ -106,24 +106,6 @@ def read_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "skip_patterns")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files, one row per line (``line``), as a Hadoop text input."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole text files as (path, body), one row per file.
-
-    Each file is read by one task, so a record can never be split between
-    tasks; files should be dump parts of bounded size.
-    """
-    from pyspark.sql import functions as F
-
-    return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("body")
-    )
-
-
 def write_revisions(df: DataFrame, path: str) -> None:
     """Store a revisions table ordered by revision time.
 

@@ -45,7 +45,7 @@ def write_partitioned_kv(
 
 def read_partitioned_kv(spark: SparkSession, path: str, part_col: str) -> DataFrame:
     """Read back what write_partitioned_kv wrote: (part_col, key, value text)."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     # Keys may hold tabs; the value never does, so the line splits at its last tab.
     after = F.substring_index("value", "\t", -1)
     before = F.expr("substr(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
