@@ -14,8 +14,9 @@
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
 5. Buckets that still hold several groups are compared again between those
-   groups, round after round against a few other texts of the bucket, until a
-   round over all of them finds no new link.
+   groups: every text with up to 16 others of its bucket a round.  That covers
+   a bucket of 16 texts completely; larger ones take turns with further texts
+   until a round over all of them finds no new link.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from linkrank.llm.tables import Stages
 
 SHINGLE = 5
 SIMILARITY = 0.8
-PIVOTS = 4  # texts of an unsettled bucket that its others are compared with in a round
+PIVOTS = 16  # texts of an unsettled bucket that its others are compared with in a round
 BANDS = 24
 ROWS = 8
 
@@ -195,17 +196,19 @@ def near_duplicate_groups(
         # Buckets whose members are not all in one group yet.
         label = F.coalesce("group", "node")
         placed = buckets.select("band", "node").join(groups, "node", "left").select("band", "node", label.alias("group"))
-        spread = placed.groupBy("band").agg(
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-            F.array(*[F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(PIVOTS * turn + i))) for i in range(PIVOTS)]).alias("pivots"),
-        )
-        split = placed.join(spread.where("low != high").select("band", "pivots"), "band")
-        split = split.select("node", "group", F.explode(F.array_distinct("pivots")).alias("pivot"))
+        spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+        # Small buckets were compared completely in the first turn.
+        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.lit(turn == 1) | (F.col("n") > PIVOTS)))
+        unsettled = stages.write(placed.join(open_buckets.select("band"), "band"), f"unsettled-{turn}")
+        # The limit on the place applies inside each task before the shuffle too.
+        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        pivots = unsettled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+        split = unsettled.join(pivots.select("band", F.struct("node", "group").alias("pivot")), "band")
         pairs = split.where(F.col("group") != F.col("pivot.group")).select(
             F.greatest("node", "pivot.node").alias("node"), F.least("node", "pivot.node").alias("other")
         )
         found = linked(pairs.distinct(), f"links-{turn}")
+        stages.drop(f"unsettled-{turn}")
         if found.isEmpty():
             break
         links = links.union(found)
