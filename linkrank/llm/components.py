@@ -24,12 +24,13 @@ def connected_groups(links: DataFrame, stages: Stages, step: str) -> DataFrame:
     turn = 0
     while True:
         turn += 1
-        near = both.join(labels.select(F.col("node").alias("other"), "group"), "other").select("node", "group")
-        lowest = near.union(labels).groupBy("node").agg(F.min("group").alias("group"))
+        near = both.join(labels.select(F.col("node").alias("other"), "group"), "other").select("node", "group", F.lit(None).cast("long").alias("old"))
+        lowest = near.union(labels.select("node", "group", F.col("group").alias("old"))).groupBy("node")
         follow = labels.select(F.col("node").alias("group"), F.col("group").alias("next"))
-        old = labels.select("node", F.col("group").alias("old"))
         moved = stages.write(
-            lowest.join(follow, "group").join(old, "node").select("node", F.least("group", "next").alias("group"), "old"),
+            lowest.agg(F.min("group").alias("group"), F.max("old").alias("old"))
+            .join(follow, "group")
+            .select("node", F.least("group", "next").alias("group"), "old"),
             f"{step}-{turn}",
         )
         stages.drop(f"{step}-{turn - 1}")

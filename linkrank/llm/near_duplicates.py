@@ -13,10 +13,10 @@
    with the band's first text only, so a bucket of n texts costs n pairs.
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
-5. Buckets that still hold several groups are compared again between those
-   groups: every text with up to 16 others of its bucket a round.  That covers
-   a bucket of 16 texts completely; larger ones take turns with further texts
-   until a round over all of them finds no new link.
+5. Texts unlike the first of their bucket are compared with up to 16 others
+   of it, which covers a bucket of 16 texts completely.  Larger ones that
+   then still hold several groups take turns with further texts until a turn
+   finds no new link.
 """
 
 from __future__ import annotations
@@ -188,26 +188,37 @@ def near_duplicate_groups(
         both = pairs.join(left, "node").join(right, "other")
         return stages.write(both.where(similar(similarity)("a", "b")).select("node", "other"), step)
 
-    links = linked(buckets.where("node != other").select("node", "other").distinct(), "links-0")
+    def with_pivots(members: DataFrame, bucket: DataFrame, turn: int) -> DataFrame:
+        """``members`` (band, node, ...) beside up to PIVOTS texts of their bucket."""
+        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        # The limit on the place applies inside each task before the shuffle too.
+        pivots = bucket.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).drop("place")
+        return members.join(pivots.select("band", F.struct(*[c for c in pivots.columns if c != "band"]).alias("pivot")), "band")
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("node", "pivot.node").alias("node"), F.least("node", "pivot.node").alias("other")).distinct()
+
+    firsts = buckets.where("node != other")
+    links = linked(firsts.select("node", "other").distinct(), "links-first")
+    unlike = stages.write(firsts.join(links, ["node", "other"], "left_anti").select("band", "node"), "unlike")
+    bucket = buckets.select("band", "node").join(unlike.select("band").distinct(), "band")
+    pairs = ordered(with_pivots(unlike, bucket, 0).where("node != pivot.node"))
+    links = links.union(linked(pairs.join(links, ["node", "other"], "left_anti"), "links-0"))
     groups = connected_groups(links, stages, "groups-0")
+    large = buckets.select("band", "node").join(
+        buckets.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > PIVOTS).select("band"), "band"
+    )
     turn = 0
     while True:
         turn += 1
-        # Buckets whose members are not all in one group yet.
-        label = F.coalesce("group", "node")
-        placed = buckets.select("band", "node").join(groups, "node", "left").select("band", "node", label.alias("group"))
-        spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-        # Small buckets were compared completely in the first turn.
-        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.lit(turn == 1) | (F.col("n") > PIVOTS)))
-        unsettled = stages.write(placed.join(open_buckets.select("band"), "band"), f"unsettled-{turn}")
-        # The limit on the place applies inside each task before the shuffle too.
-        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        pivots = unsettled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
-        split = unsettled.join(pivots.select("band", F.struct("node", "group").alias("pivot")), "band")
-        pairs = split.where(F.col("group") != F.col("pivot.group")).select(
-            F.greatest("node", "pivot.node").alias("node"), F.least("node", "pivot.node").alias("other")
-        )
-        found = linked(pairs.distinct(), f"links-{turn}")
+        # Large buckets whose members are not all in one group yet.
+        placed = large.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"))
+        spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        unsettled = stages.write(placed.join(spread.select("band"), "band"), f"unsettled-{turn}")
+        if unsettled.isEmpty():
+            break
+        pairs = with_pivots(unsettled, unsettled, turn).where(F.col("group") != F.col("pivot.group"))
+        found = linked(ordered(pairs), f"links-{turn}")
         stages.drop(f"unsettled-{turn}")
         if found.isEmpty():
             break
