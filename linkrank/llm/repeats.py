@@ -209,8 +209,10 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
     parts = F.pmod("anchor", F.lit(blocks(usual.count(), BATCH))).alias("part")
     usual = usual.groupBy(parts).applyInPandas(compare, ranges)
     hashed = contexts.where(F.col("kinds") > group).mapInPandas(windows, "anchor long, around binary, from int, window binary")
-    common = hashed.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    large = hashed.join(common, "window").select("anchor", "around", "from", (F.col("from") + span).cast("int").alias("to"))
+    # Neighbouring anchors of a text both list the windows around them, so a window is counted for each anchor by itself.
+    same = ["anchor", "from", "window"]
+    common = hashed.groupBy(same).agg(F.count("*").alias("n")).where("n > 1").select(same)
+    large = hashed.join(common, same).select("anchor", "around", "from", (F.col("from") + span).cast("int").alias("to"))
     # Surroundings that occur more than once are repeated as a whole.
     whole = kinds.where("n > 1").select("anchor", "around", F.lit(-back).alias("from"), F.lit(span).alias("to"))
     found = stages.write(usual.unionByName(large).unionByName(whole), "ranges")
@@ -219,14 +221,16 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
     return places.join(wanted, ["anchor", "around"]).groupBy("text_hash").agg(F.flatten(F.collect_list(moved)).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN, with_text: bool = True, group: int = GROUP) -> DataFrame:
     """Every document without the bytes that lie in a string of ``span`` bytes occurring elsewhere too.
 
     Returns (key, n_bytes, n_removed, n_spans, kept_sha256[, kept]); ``kept``
     are the remaining bytes of the UTF-8 text, which may start or end inside
     a character.  Occurrences count within and across documents and may
     overlap, and matches never cross from one document to the next.  Null
-    texts are empty; repeated rows are copies of each other.
+    texts are empty; repeated rows are copies of each other.  Strings with
+    more than ``group`` different surroundings are settled by counting
+    windows; the result is the same.
     """
     stages = Stages(docs.sparkSession, "kept")
     rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_hash", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
@@ -254,5 +258,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
             yield pd.DataFrame(out, columns=["text_hash", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text)
 
     fields = "text_hash binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    results = texts.join(repeated_spans(texts, span), "text_hash", "left").mapInPandas(cut, fields)
+    results = texts.join(repeated_spans(texts, span, group=group), "text_hash", "left").mapInPandas(cut, fields)
     return rows.select(key, "text_hash").join(results, "text_hash").drop("text_hash")

@@ -14,7 +14,7 @@ from linkrank.llm.mixing import mixing_rates
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.packing import pack_documents, plan_sequences
-from linkrank.llm.repeats import remove_repeats
+from linkrank.llm.repeats import GROUP, remove_repeats
 from linkrank.llm.surrogates import entity_surrogates, replace_entities
 from linkrank.llm.top_products import top_products
 from linkrank.llm.toxicity import fit_toxicity
@@ -48,7 +48,13 @@ def test_near_duplicates(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_repeats_match_every_window(docs):
+@pytest.mark.parametrize("group", [GROUP, 1])
+def test_repeats_match_every_window(spark, docs, group):
+    # A notice shorter than a window, with several anchors, between texts that occur once.
+    rng = random.Random(8)
+    notice = " ".join(words(rng, 80))[:390]
+    footed = [(100 + i, " ".join([*words(rng, 60), notice, *words(rng, 60)]), "extra") for i in range(12)]
+    docs = docs.union(spark.createDataFrame(footed, docs.schema))
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = Counter(b[i : i + 400] for _, b in rows for i in range(len(b) - 399))
     want = []
@@ -60,7 +66,7 @@ def test_repeats_match_every_window(docs):
         kept = bytes(x for x, g in zip(b, gone) if not g)
         runs = int(np.count_nonzero(np.diff(np.r_[0, gone.astype(int)]) == 1))
         want.append((key, len(b), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
-    got = [(*r[:5], bytes(r[5])) for r in remove_repeats(docs).collect()]
+    got = [(*r[:5], bytes(r[5])) for r in remove_repeats(docs, group=group).collect()]
     def order(r):
         return r[0] is None, r[0] or 0
 
