@@ -3,13 +3,16 @@
 1. Rows with the same text are reduced to one node each, so a text copied
    a million times costs one row from here on.
 2. A text's shingles are runs of five lower-cased words (all its words, if
-   it has fewer), weighted by their length in characters.  Every shingle
+   it has fewer), weighted from 1 to 1.1 by their length in characters.
+   The range is narrow because links are judged by the plain similarity: a
+   long word that differs must not keep two texts apart.  Every shingle
    sends a stream of exponential arrivals with its weight as the rate, each
    arrival to a random component of the signature; the earliest arrival
    owns the component, and a stream ends once it is later than everything
    the signature holds.  Two signatures then agree in a component with the
    probability Jaccard similarity of the texts.
-3. Signatures are cut into bands.  Texts that share a band are compared
+3. Signatures are cut into bands.  A plain similarity of 0.8 is a weighted
+   one of 0.784 or more, so 3 in 100,000 such pairs share no band.  Texts that share a band are compared
    with the band's first text only, so a bucket of n texts costs n pairs.
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
@@ -35,8 +38,10 @@ from linkrank.llm.tables import Stages
 SHINGLE = 5
 SIMILARITY = 0.8
 PIVOTS = 16  # texts of an unsettled bucket that its others are compared with in a round
-BANDS = 24
-ROWS = 8
+BANDS = 30
+ROWS = 5
+HEAVIEST = 1.1  # weight of a shingle of LONG characters or more; an empty one would have 1
+LONG = 60
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -61,7 +66,7 @@ def weighted_shingles(words: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarra
         hashes = mix(hashes * _MIX[1] + part)
         weights += (part & np.uint64(255)).astype(np.float64)
     hashes, first = np.unique(hashes, return_index=True)
-    return hashes, np.maximum(weights[first], 1.0)
+    return hashes, 1 + (HEAVIEST - 1) * np.minimum(weights[first] / LONG, 1)
 
 
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:

@@ -48,6 +48,18 @@ def test_near_duplicates(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_long_word_does_not_hide_near_duplicates(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(60):
+        text = [f"{rng.randrange(10**5):05d}" for _ in range(50)]
+        for side in (0, 1):
+            text[25] = f"{rng.randrange(10**40):040d}"
+            rows.append((2 * i + side, " ".join(text)))
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r["count"] for r in groups.groupBy("group_id").count().collect()] == [2] * 60
+
+
 @pytest.mark.parametrize("group", [GROUP, 1])
 def test_repeats_match_every_window(spark, docs, group):
     # A notice shorter than a window, with several anchors, between texts that occur once.
