@@ -12,14 +12,19 @@
    the signature holds.  Two signatures then agree in a component with the
    probability Jaccard similarity of the texts.
 3. Signatures are cut into bands.  A plain similarity of 0.8 is a weighted
-   one of 0.784 or more, so 3 in 100,000 such pairs share no band.  Texts that share a band are compared
-   with the band's first text only, so a bucket of n texts costs n pairs.
+   one of 0.784 or more, so 3 in 100,000 such pairs share no band.  Texts
+   that share a band are compared with the band's first text only, so a
+   bucket of n texts costs n pairs.
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
 5. Texts unlike the first of their bucket are compared with up to 16 others
    of it, which covers a bucket of 16 texts completely.  Larger ones that
-   then still hold several groups take turns with further texts until a turn
-   finds no new link.
+   then still hold several groups take turns with further texts while that
+   links many of them.
+6. The texts left in such buckets are searched completely.  Two similar texts
+   must share one of their rarest shingles, near enough to the front that
+   those behind it suffice for the similarity; only such pairs of different
+   groups are compared.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from linkrank.llm.components import connected_groups
 from linkrank.llm.tables import Stages
@@ -140,6 +145,40 @@ def similar(threshold: float):
     return check
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def shingle_numbers(sets: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(s, np.int32) for s in sets])
+
+
+def pairs_across_groups(texts: DataFrame, threshold: float, stages: Stages) -> DataFrame:
+    """Pairs (node, other) of different groups, among them all with at least this Jaccard similarity.
+
+    ``texts`` has (node, group, shingles).  With shingles in one order for all
+    texts, rarest first, two sets of sizes m and n that are similar enough
+    have threshold / (1 + threshold) * (m + n) shingles in common, all of them
+    at or behind the first common one.
+    """
+    slack = 1e-6
+    single = texts.select("node", "group", F.explode(shingle_numbers("shingles")).alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("node").orderBy("n", "shingle")
+    ranked = single.join(counts, "shingle").select(
+        "node", "group", "shingle", F.row_number().over(order).alias("place"), F.count("*").over(Window.partitionBy("node")).alias("size")
+    )
+    behind = F.col("size") - F.col("place") + 1
+    front = ranked.withColumn("behind", behind).where(F.col("behind") >= threshold * F.col("size") - slack).drop("place")
+    long = stages.write(front, "front")
+    # The smaller set of a pair has its first common shingle still nearer to the front.
+    short = long.where(F.col("behind") >= 2 * threshold / (1 + threshold) * F.col("size") - slack)
+    long = long.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("node", "group", "size", "behind")])
+    # Groups meet before their texts do, so the texts of a large group are not paired with each other.
+    meeting = short.select("shingle", "group").distinct().join(long.select("shingle", "group_2").distinct(), "shingle").where("group != group_2")
+    pairs = meeting.join(short, ["shingle", "group"]).join(long, ["shingle", "group_2"]).where(F.col("size") <= F.col("size_2"))
+    enough = threshold / (1 + threshold) * (F.col("size") + F.col("size_2")) - slack
+    pairs = pairs.where(F.least("behind", "behind_2") >= enough)
+    return pairs.select(F.greatest("node", "node_2").alias("node"), F.least("node", "node_2").alias("other")).distinct()
+
+
 def hashed_words(text: str):
     """The lower-cased words of a text as 64-bit hashes whose low byte is the word's length."""
     words = F.filter(F.split(F.lower(F.col(text)), r"\s+"), lambda w: w != "")
@@ -224,11 +263,16 @@ def near_duplicate_groups(
             break
         pairs = with_pivots(unsettled, unsettled, turn).where(F.col("group") != F.col("pivot.group"))
         found = linked(ordered(pairs), f"links-{turn}")
-        stages.drop(f"unsettled-{turn}")
-        if found.isEmpty():
-            break
         links = links.union(found)
+        # Once a turn links few texts, few links are left to find, and a complete search is cheap.
+        last = found.count() * PIVOTS < unsettled.count()
+        if last:
+            rest = unsettled.select("node", "group").distinct().join(compared, "node")
+            links = links.union(linked(pairs_across_groups(rest, similarity, stages), "links-rest"))
+        stages.drop(f"unsettled-{turn}")
         groups = connected_groups(links, stages, f"groups-{turn}")
+        if last:
+            break
     best = groups.join(nodes.select("node", "key"), "node").groupBy("group").agg(
         F.min_by("node", F.struct(F.col("key").isNull(), "key", "node")).alias("best")
     )

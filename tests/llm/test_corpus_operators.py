@@ -60,6 +60,21 @@ def test_one_long_word_does_not_hide_near_duplicates(spark):
     assert [r["count"] for r in groups.groupBy("group_id").count().collect()] == [2] * 60
 
 
+def test_near_duplicates_among_many_texts_on_one_template(spark):
+    rng = random.Random(6)
+    template = words(rng, 240)
+    rows = []
+    for i in range(400):
+        text = [w if k % 16 else f"own{i}-{k}" for k, w in enumerate(template)]
+        rows.append((i, " ".join(text)))
+        if i % 20 == 0:
+            text[rng.randrange(240)] = "changed"
+            rows.append((1000 + i, " ".join(text)))
+    # With two bands of one component, most texts meet in large buckets only.
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), bands=2, rows=1)
+    assert Counter(r["count"] for r in groups.groupBy("group_id").count().collect()) == {1: 380, 2: 20}
+
+
 @pytest.mark.parametrize("group", [GROUP, 1])
 def test_repeats_match_every_window(spark, docs, group):
     # A notice shorter than a window, with several anchors, between texts that occur once.
