@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.llm.licenses import aligned, scan_licenses
+from linkrank.llm.licenses import TEMPLATES, aligned, find_licenses, prepare, scan_licenses
 from linkrank.llm.mixing import mixing_rates
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.neighbours import nearest_neighbours
@@ -201,6 +201,30 @@ def test_licences(spark):
     assert aligned("a x b c".split(), "a b y c b".split()) == [(0, 0), (2, 1), (3, 3)]
 
 
+def test_licences_are_told_apart():
+    known = {name: prepare(text) for name, text in TEMPLATES.items()}
+
+    def names(text):
+        return [hit[0] for hit in find_licenses(text, known, 0.8)]
+
+    header = (
+        "Tool is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published "
+        "by the Free Software Foundation, either version {1} of the License, or (at your option) any later version. Tool is distributed in "
+        "the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU {0}General Public License for more details."
+    )
+    assert names(header.format("", "3")) == ["GPL-3.0 (header)"]
+    assert names(header.format("", "2")) == ["GPL-2.0 (header)"]
+    assert names(header.format("Lesser ", "2.1")) == ["LGPL-2.1 (header)"]
+    assert names(header.format("Affero ", "3")) == ["AGPL-3.0 (header)"]
+    assert names("This work is licensed under the GNU Lesser General Public License, version 3") == ["LGPL-3.0"]
+    assert names("This work is licensed under the GNU General Public License, version 2") == ["GPL-2.0"]
+    assert names("Released under the BSD License") == ["BSD"]
+    assert names("Released under the Foo License") == []
+    assert names("It is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.") == ["CC-BY-SA-3.0 (notice)"]
+    for name, text in TEMPLATES.items():
+        assert names(f"Before it. {text.replace('*', '')} and after.") == [name]
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>é</p>" * 200
     pages = [(1, "http://a/\r\nX: 1", large), (2, None, large), (3, "http://b", "small"), (4, "http://c", None), (5, "http://d", "WARC/1.1\r\n\r\n")]
