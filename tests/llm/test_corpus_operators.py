@@ -139,6 +139,29 @@ def test_surrogates_keep_form_and_identity(spark):
     assert spark.sql(f"select luhn_check('{new.split('card ')[1][:16]}')").first()[0]
 
 
+def test_surrogates_for_names_phones_and_scripts(spark):
+    # People, numbers and addresses are made up for the test.
+    people = ["Jennifer Miller", "Jean-Pierre Dubois", "Hans Müller", "María José García López", "John F. McDonald", "Ludwig van Aachen"]
+    phones = ["01 23 45 67 89", "555 123 4567", "(030) 1234567", "020 7946 0958", "0221 / 123 45 67", "07700 900123", "0033 1 23 45 67 89"]
+    emails = ["李小龙@example.com", "محمد@example.com", "राम@example.com"]
+    plain = ["on 01.02.2003 at 12:30", "pages (1998) 123-134", "a total of 650 000 000", "the General Public License"]
+    texts = [f"So {v} it is." for v in people + phones + emails + plain]
+    texts += ["Jennifer Miller came. Later Miller left, and Jennifer's car too; Millers stay.", "tel. 612 345 678"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in replace_entities(rows, "key", count="n").collect()}
+    for i, value in enumerate(people + phones + emails):
+        new = got[i]["text"]
+        assert got[i]["n"] == 1 and new.startswith("So ") and new.endswith(" it is."), (value, new)
+        kept = {"van"} | ({"0033"} if value in phones else set())
+        for part in value.split("@")[0].replace("-", " ").split():
+            assert len(part) < 4 or part in kept or part not in new, (value, new)
+    for i in range(len(texts) - 2 - len(plain), len(texts) - 2):
+        assert got[i]["text"] == texts[i]
+    given, family = got[len(texts) - 2]["text"].split(" came")[0].split()
+    assert got[len(texts) - 2]["text"] == f"{given} {family} came. Later {family} left, and {given}'s car too; Millers stay."
+    assert got[len(texts) - 2]["n"] == 3 and "612" not in got[len(texts) - 1]["text"]
+
+
 def test_clashing_surrogates_are_derived_anew(spark):
     rows = spark.createDataFrame([(i, f"pin-{i:02d}") for i in range(40)], "doc_id long, text string")
     found = entity_surrogates(rows, "key", pattern=r"\d\d").collect()
