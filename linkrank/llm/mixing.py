@@ -42,9 +42,10 @@ def _literal(values: list[float]) -> Column:
     return F.split(F.lit(" ".join(f"{v:.5g}" for v in values)), " ").cast("array<double>")
 
 
-def domain_weights(labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int) -> tuple[list[float], list[list[float]]]:
+def domain_weights(labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int, key: str = "doc_id") -> tuple[list[float], list[list[float]]]:
     """Log shares of the domains and, for each, the log frequency of every word bucket."""
-    chosen = labelled.where(F.col(domain).isin(domains)).orderBy(F.xxhash64(text), text).limit(max_rows)
+    # By the document's id, as by its text all copies would be chosen together.
+    chosen = labelled.where(F.col(domain).isin(domains)).orderBy(F.xxhash64(key), key, text, domain).limit(max_rows)
     stages = Stages(labelled.sparkSession, "mixing-classifier")
     rows = stages.write(chosen.select(F.col(domain).alias("domain"), words(text).alias("words")), "rows")
     texts = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
@@ -59,9 +60,9 @@ def domain_weights(labelled: DataFrame, domains: list[str], text: str, domain: s
     return shares, weights
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int) -> DataFrame:
+def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int, key: str) -> DataFrame:
     """``docs`` with _tokens (words) and _shares (one per domain, in hundredths)."""
-    priors, weights = domain_weights(labelled, domains, text, domain, max_rows)
+    priors, weights = domain_weights(labelled, domains, text, domain, max_rows, key)
     tables = [_literal(w) for w in weights]
     rows = docs.withColumn("_words", words(text))
     n = F.greatest(F.size("_words"), F.lit(1))
@@ -97,11 +98,12 @@ def mixing_rates(
     text: str = "text",
     domain: str = "domain",
     max_rows: int = MAX_TRAINING_ROWS,
+    key: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with tokens, shares (in the order of ``targets``) and rate.
 
-    ``labelled`` holds example texts with their domain, of which at most
-    ``max_rows`` are used; ``targets`` maps each domain to its wanted share
+    ``labelled`` holds example texts with their ids and domains, of which at
+    most ``max_rows`` are used; ``targets`` maps each domain to its wanted share
     of all tokens and is scaled to a sum of one.  Texts that are null or
     empty have no tokens, and the shares of the examples.  A domain that no
     text has a share in keeps its error; the others still reach theirs.
@@ -109,7 +111,7 @@ def mixing_rates(
     domains = list(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
     stages = Stages(docs.sparkSession, "mixing")
-    rows = stages.write(domain_shares(docs, labelled, domains, text, domain, max_rows), "shares")
+    rows = stages.write(domain_shares(docs, labelled, domains, text, domain, max_rows, key), "shares")
     # One row for each combination of hundredths that occurs, whatever the number of documents.
     cells = stages.write(rows.groupBy("_shares").agg(F.sum("_tokens").alias("n")).where("n > 0").coalesce(1), "cells")
 

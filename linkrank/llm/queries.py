@@ -76,11 +76,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of the labelled documents: toxic, poor or good."""
+    """(doc_id, text, domain) of the labelled documents: toxic, poor or good."""
     toxic, quality = F.col("toxic") == 1, F.col("quality") == 1
     domain = F.when(toxic, "toxic").when(quality, "good").otherwise("poor")
     marks = labels.where("toxic is not null and quality is not null").select("doc_id", domain.alias("domain"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "domain")
+    return docs.select("doc_id", "text").join(marks, "doc_id")
 
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:

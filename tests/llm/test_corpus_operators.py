@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm.licenses import TEMPLATES, aligned, find_licenses, prepare, scan_licenses
-from linkrank.llm.mixing import mixing_rates
+from linkrank.llm.mixing import domain_weights, mixing_rates
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.packing import pack_documents, plan_sequences
@@ -181,6 +181,15 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing_rates(table.limit(0), table, {"a": 1, "b": 1}).count() == 0
 
 
+def test_copies_do_not_fill_the_mixing_sample(spark):
+    texts = spark.range(300).select(F.concat(F.lit("text "), F.col("id")).alias("text"))
+    first, *others = [r["text"] for r in texts.orderBy(F.xxhash64("text")).collect()]
+    rows = list(enumerate([(first, "a")] * 300 + [(t, "b") for t in others]))
+    table = spark.createDataFrame([(i, *r) for i, r in rows], "doc_id long, text string, domain string")
+    shares, _ = domain_weights(table, ["a", "b"], "text", "domain", 100)
+    assert np.exp(shares) == pytest.approx([0.5, 0.5], abs=0.2)
+
+
 def test_toxicity_learns_and_scores_all_rows(spark):
     rng = random.Random(2)
     texts = [" ".join(words(rng, 40) + ["you", "idiot"] * (i % 3 == 0)) for i in range(300)]
