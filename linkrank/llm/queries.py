@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.licenses import scan_licenses
@@ -148,25 +148,36 @@ def archive_pages(pages: DataFrame, folder: str) -> None:
     records.write.format("warc").mode("append").save(folder)
 
 
-def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, then list the archives' records from their headers alone."""
-    pages = table(spark, data_dir, "pages")
-    register_warc(spark)
-    folder = new_output_dir(spark, "archives")
-    archive_pages(pages, folder)
+def archived_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder's archives, with size and digest of the payloads as they are stored.
+
+    A revisit has no payload of its own; it is listed as its headers say.
+    """
 
     def page(name: str):
         return F.try_to_number(F.substring_index(name, ":", -1), F.lit("9" * 19)).cast("long")
 
-    return spark.read.format("warc").option("payload", "false").load(folder).select(
+    def stored(value: Column, header: str):
+        return F.when(F.col("record_type") == "revisit", F.col(header)).otherwise(value)
+
+    return spark.read.format("warc").load(folder).select(
         page("record_id").alias("page_id"),
-        F.col("payload_length").alias("payload_bytes"),
-        "payload_digest",
+        stored(F.octet_length("payload").cast("long"), "payload_length").alias("payload_bytes"),
+        stored(F.sha1("payload"), "payload_digest").alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
     )
 
 
+def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then list what the archives hold."""
+    pages = table(spark, data_dir, "pages")
+    register_warc(spark)
+    folder = new_output_dir(spark, "archives")
+    archive_pages(pages, folder)
+    return archived_records(spark, folder)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of 400 bytes or more that occur elsewhere, and what stays."""
     return remove_repeats(table(spark, data_dir, "documents"), with_text=False)

@@ -269,3 +269,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(rows["urn:page:2"]["payload"]).decode() == large and bytes(rows["urn:page:4"]["payload"]) == b""
     assert bytes(rows["urn:page:5"]["payload"]) == b"WARC/1.1\r\n\r\n"
     assert read.where("record_type = 'revisit'").count() == 1
+
+
+def test_damaged_payloads_show_in_the_list_of_records(spark, tmp_path):
+    pages = [(1, "http://a", "<p>first</p>"), (2, "http://b", "<p>second</p>")]
+    queries.register_warc(spark)
+    queries.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    for file in (tmp_path / "w").glob("*.warc"):  # damaged on purpose
+        file.write_bytes(file.read_bytes().replace(b"<p>second", b"<p>sec?nd"))
+    got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in queries.archived_records(spark, str(tmp_path / "w")).collect()}
+    assert got == {1: (12, hashlib.sha1(b"<p>first</p>").hexdigest()), 2: (13, hashlib.sha1(b"<p>sec?nd</p>").hexdigest())}
