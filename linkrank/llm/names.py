@@ -70,12 +70,12 @@ GIVEN_NAMES = (
     Станислав Степан Тимофей Фёдор Эдуард Юрий Яков Ярослав""",
     "Αθηνά Αικατερίνη Αναστασία Άννα Βασιλική Γεωργία Δέσποινα Δήμητρα Ειρήνη Ελένη Ευαγγελία Ζωή Κατερίνα Κωνσταντίνα Μαρία Παναγιώτα Σοφία Χριστίνα",
     "Αθανάσιος Αλέξανδρος Ανδρέας Αντώνης Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Ιωάννης Κώστας Κωνσταντίνος Μιχάλης Νίκος Νικόλαος Παναγιώτης Πέτρος Σπύρος Χρήστος",
-)
+)
 
 # A second family name, as Spanish names have, is told from the next word by these.
 SECOND_FAMILY_NAMES = """Aguilar Alonso Blanco Cabrera Calvo Campos Cano Castillo Castro Cortés Cruz Delgado Díaz Flores Fuentes Gallego García Garrido Gil Guerrero Herrera Iglesias
     León Lozano Marín Martín Medina Molina Morales Moreno Navarro Nieto Ortega Ortiz Peña Prieto Ramos Reyes Rivera Romero Rubio Ruiz Santana Santos Sanz Serrano Soto Suárez Torres Vargas
-    Vega Vidal Álvarez Domínguez Fernández Giménez Gómez González Gutiérrez Hernández Jiménez López Martínez Méndez Muñoz Núñez Pérez Ramírez Rodríguez Sánchez Vázquez"""
+    Vega Vidal Álvarez Domínguez Fernández Giménez Gómez González Gutiérrez Hernández Jiménez López Martínez Méndez Muñoz Núñez Pérez Ramírez Rodríguez Sánchez Vázquez"""
 
 
 def any_of(words: Iterable[str]) -> str:

@@ -31,7 +31,7 @@ ALPHABETS = (
     "0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ",
     "аеиоуыэюя", "АЕИОУЭЮЯ", "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιου", "ΑΕΗΙΟΥ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
-)
+)
 
 # Any other letter becomes one of these of its script, or else a Latin one.
 OTHER_LETTERS = (
@@ -44,7 +44,7 @@ OTHER_LETTERS = (
     (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホマミムメモヤユヨラリルレロワ"),
     (r"\p{IsHangul}", "".join(map(chr, range(0xAC00, 0xD7A4, 28)))), (r"\p{IsHan}", "".join(map(chr, range(0x4E00, 0x9FA6, 41)))),
     (r"\p{N}", "0123456789"), (r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"[\p{L}\p{M}]", "bcdfghjklmnpqrstvwxyz"),
-)
+)
 
 _LETTER = r"\p{L}\p{M}"
 _WORD = rf"{_LETTER}\p{{N}}"
