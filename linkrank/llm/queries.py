@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.contamination import find_passages
 from linkrank.llm.licenses import scan_licenses
 from linkrank.llm.mixing import mixing_rates
 from linkrank.llm.neighbours import nearest_neighbours
@@ -181,3 +182,19 @@ def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of 400 bytes or more that occur elsewhere, and what stays."""
     return remove_repeats(table(spark, data_dir, "documents"), with_text=False)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items.
+
+    ``items_sha256`` is the digest of the item ids, sorted as text and joined by commas.
+    """
+    found = find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
