@@ -43,6 +43,8 @@ JOBS = {
     "snapshot_stats": graph_queries.snapshot_stats,
     "snapshot_growth_by_year": graph_queries.snapshot_growth_by_year,
     "snapshot_edge_diff": graph_queries.snapshot_edge_diff,
+    "click_distances": graph_queries.click_distances,
+    "related_pages": graph_queries.related_pages,
     # revision history
     "revisions_as_of": revision_queries.revisions_as_of,
     "latest_revision_as_of": revision_queries.latest_revision_as_of,
@@ -54,6 +56,9 @@ JOBS = {
     "editor_activity": revision_queries.editor_activity,
     "yearly_revision_counts": revision_queries.yearly_revision_counts,
     "shared_titles": revision_queries.shared_titles,
+    "link_history": revision_queries.link_history,
+    "reverted_edits": revision_queries.reverted_edits,
+    "editor_retention": revision_queries.editor_retention,
     # saved graphs and state
     "parse_adjacency_lines": saved_graph_jobs.parse_adjacency_lines,
     "export_adjacency_lines": saved_graph_jobs.export_adjacency_lines,
@@ -77,6 +82,7 @@ JOBS = {
     "line_keys": dump_jobs.line_keys,
     "tagged_record_stats": dump_jobs.tagged_record_stats,
     "line_key_count_job": dump_jobs.line_key_count_job,
+    "record_files_load": dump_jobs.record_files_load,
     # link groups
     "degree_seed": group_queries.degree_seed,
     "link_groups": group_queries.link_groups,
@@ -101,6 +107,7 @@ JOBS = {
     "top_words": text_queries.top_words,
     "approx_distinct_words": text_queries.approx_distinct_words,
     "approx_top_words": text_queries.approx_top_words,
+    "ranked_search_index": text_queries.ranked_search_index,
     # kept-current tables
     "revisions_upsert": table_jobs.revisions_upsert,
     "incremental_snapshot_merge": table_jobs.incremental_snapshot_merge,

@@ -94,7 +94,7 @@ def drop_stage(df: DataFrame) -> None:
         remove_tree(df.sparkSession, path)
 
 
-def _pin(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
+def pin(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
     """Checkpoint, then hash-partition into n parts and persist, keeping the partitioning."""
     pinned = materialize(df).repartition(n, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
@@ -153,8 +153,8 @@ def build_graph(
     vertices = parts.groupBy(*keys, "title").agg(F.max("out_degree").alias("out_degree"))
     return RankGraph(
         keys,
-        _pin(edges, n, [*keys, "src", "chunk"]),
-        _pin(vertices, n, [*keys, "title"]),
+        pin(edges, n, [*keys, "src", "chunk"]),
+        pin(vertices, n, [*keys, "title"]),
         n,
         chunk_links,
     )

@@ -15,6 +15,7 @@ from linkrank.plans.rank_jobs import run_rank_job
 from linkrank.session import new_output_dir
 from linkrank.sources import files
 from linkrank.sources import records as rec
+from linkrank.sources.record_files import read_record_files, write_text_files
 from linkrank.sources.tables import read_dump_chunks, read_tagged_blobs
 from linkrank.sources.text_output import read_partitioned_kv, write_partitioned_kv
 
@@ -159,3 +160,24 @@ def line_key_count_job(
     _record_profile(records).write.mode("errorifexists").parquet(f"{out}/stats")
     back = read_partitioned_kv(spark, f"{out}/counts", "bucket")
     return back.select("key", F.col("value").cast("long").alias("n"), "bucket")
+
+
+def record_files_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write dump and tagged text as files, then load their records in parallel.
+
+    Every body is a file of its own below ``<out>/dump`` or ``<out>/tagged``.
+    One row per record: source, file_id (the body's id) and record.
+    """
+    out = out_dir or new_output_dir(spark, "record_files")
+    files.require_new(spark, out)
+    bodies = (
+        ("dump", read_dump_chunks(spark, data_dir), "chunk_id", rec.BLANK_LINE),
+        ("tagged", read_tagged_blobs(spark, data_dir), "blob_id", rec.THREE_TABS),
+    )
+    loaded = []
+    for source, table, key, sep in bodies:
+        write_text_files(table, f"{out}/{source}", key, "body")
+        records = read_record_files(spark, f"{out}/{source}", sep)
+        file_id = F.regexp_extract("file", r"(-?[0-9]+)\.txt$", 1).cast("long")
+        loaded.append(records.select(F.lit(source).alias("source"), file_id.alias("file_id"), "record"))
+    return loaded[0].union(loaded[1])

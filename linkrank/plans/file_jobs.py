@@ -31,9 +31,6 @@ def pagerank_dump_files(
     """
     parse_cutoff(as_of)
     rk.check_rounds(rounds)
-    # Files are split across tasks at blank lines.  Where a file's separators
-    # are irregular a record can be read twice, but repeats of a revision
-    # change nothing here: only each article's newest revision is kept.
     revisions = records_as_revisions(read_records(spark, input_path))
     pages = snap.link_snapshot(revisions, as_of).select("title", "links")
     return run_rank_job(spark, pages, rounds, out_dir, settings=f"dump files {input_path} as of {as_of}")
@@ -73,7 +70,7 @@ def line_key_count_files(
 ) -> DataFrame:
     """Lines per leading key over record files, in alphabetical buckets, with input totals."""
     files.require_new(spark, out_dir)
-    records = read_records(spark, input_path, sep=sep, splittable=False)
+    records = read_records(spark, input_path, sep=sep)
     counts = tx.line_key_count(records)
     write_alpha_buckets(counts, f"{out_dir}/counts", "key", "n", n_buckets)
     tx.record_stats(records).write.parquet(f"{out_dir}/stats")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import parse_cutoff
+from linkrank.operators import distances, related
 from linkrank.operators import snapshot as snap
+from linkrank.operators.rank import materialize
 from linkrank.operators.revisions import latest_at_cutoffs, latest_revision, valid_revisions
 from linkrank.plans import DEFAULT_AS_OF
 from linkrank.sources.tables import read_revisions
@@ -117,3 +119,15 @@ def snapshot_edge_diff(
     return flags.where(F.col("at_from") != F.col("at_to")).select(
         "src", "dst", F.when(F.col("at_to") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
     )
+
+
+def click_distances(
+    spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z", start: str = "Main_Index"
+) -> DataFrame:
+    """Clicks from the start page to every title, null where no path leads."""
+    return distances.click_distances(materialize(link_snapshot(spark, data_dir, as_of)), start)
+
+
+def related_pages(spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z", k: int = 10) -> DataFrame:
+    """The k pages most often linked together with each page."""
+    return related.related_pages(materialize(link_snapshot(spark, data_dir, as_of)), k)

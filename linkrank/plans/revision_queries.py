@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.operators import history
 from linkrank.operators import revisions as rv
 from linkrank.plans import DEFAULT_AS_OF
 from linkrank.sources.tables import read_revisions
@@ -57,3 +58,18 @@ def yearly_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_titles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Titles claimed by several articles at the cutoff, and which claim wins."""
     return rv.shared_titles(read_revisions(spark, data_dir), as_of)
+
+
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each link of each article appeared and disappeared."""
+    return history.link_history(read_revisions(spark, data_dir))
+
+
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that undo others by restoring an article's earlier links."""
+    return history.reverted_edits(read_revisions(spark, data_dir))
+
+
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new editors still edit in later months."""
+    return history.editor_retention(read_revisions(spark, data_dir))

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import alpha_bucket, hash_shard, tokens
+from linkrank.functions.timestamps import parse_cutoff
+from linkrank.operators import snapshot as snap
 from linkrank.operators import text as tx
+from linkrank.operators.rank import materialize, pagerank
+from linkrank.plans import DEFAULT_ROUNDS
 from linkrank.session import new_output_dir
 from linkrank.sources import files
 from linkrank.sources.adjacency import read_lines
-from linkrank.sources.tables import read_skip_patterns, read_text_lines
+from linkrank.sources.tables import read_revisions, read_skip_patterns, read_text_lines
 from linkrank.sources.text_output import read_partitioned_kv, write_kv, write_partitioned_kv
 
 
@@ -146,3 +150,31 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     """Approximate k most frequent words from per-task heavy-hitter summaries."""
     words = _lines(spark, data_dir).select(F.explode(tokens("text")).alias("word"))
     return tx.approx_top_words(words, k)
+
+
+def ranked_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2009-01-01T00:00:00Z",
+    rounds: int = DEFAULT_ROUNDS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """For every word the pages whose text has it, highest rank first; writes ``<out>/index``.
+
+    Words are lower-cased, without skip patterns.  The files hold ascending
+    ranges of (word, rank, title), so a frequent word's pages spread over
+    several files and the first of them are the best hits.
+    """
+    parse_cutoff(as_of)
+    out = out_dir or new_output_dir(spark, "search_index")
+    files.require_new(spark, out)
+    pages = materialize(snap.link_snapshot(read_revisions(spark, data_dir), as_of))
+    ranks = pagerank(pages, rounds)
+    text = tx.strip_patterns(tx.fold_case(F.col("text")), _patterns(spark, data_dir))
+    # Counted for each article first, so a page with very many lines is joined as one row a word.
+    counts = tx.word_counts(_lines(spark, data_dir), text, ["article_id"])
+    ranked = pages.select("article_id", "title").join(ranks, "title").select("article_id", "title", "rank")
+    hits = counts.join(ranked, "article_id").select("word", "title", "n", "rank")
+    order = ["word", F.desc("rank"), "title"]
+    hits.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")

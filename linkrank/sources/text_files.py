@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import alpha_bucket, hash_shard
-from linkrank.sources.records import BLANK_LINE, record_array
+from linkrank.sources.record_files import read_record_files
+from linkrank.sources.records import BLANK_LINE
 from linkrank.sources.text_output import write_kv, write_partitioned_kv
 
 
@@ -15,21 +16,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
-def read_records(spark: SparkSession, path: str, sep: str = BLANK_LINE, splittable: bool = True) -> DataFrame:
-    """Multi-line records of text files, one row each (``text``).
+def read_records(spark: SparkSession, path: str, sep: str = BLANK_LINE) -> DataFrame:
+    """Multi-line records of text files, one row each (``text``), each exactly once.
 
-    ``splittable`` reads with the separator as Spark's line separator, so a
-    large file is split across tasks.  Files whose separators are irregular
-    (e.g. a blank line sometimes followed by another newline) should be read
-    with ``splittable=False``: each file is then read whole by one task and
-    cut inside the row, which can never lose or repeat a record.  Either
-    way leading line feeds are removed and empty records dropped.
+    Large files are divided among tasks; see ``read_record_files``.
     """
-    if splittable:
-        raw = spark.read.text(path, lineSep=sep).select(F.regexp_replace("value", r"^\n+", "").alias("text"))
-        return raw.where(F.col("text") != "")
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.explode(record_array(F.col("value"), sep)).alias("text"))
+    return read_record_files(spark, path, sep).select(F.col("record").alias("text"))
 
 
 def sort_by_key(df: DataFrame, key: str, shard: str | None = None) -> DataFrame:

@@ -31,13 +31,11 @@ def test_records_from_files_under_small_splits(spark):
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert got == expected, size
-    whole = sorted(r["text"] for r in text_files.read_records(spark, path, splittable=False).collect())
-    assert whole == expected
 
 
-def test_irregular_separators_read_whole(spark):
+def test_irregular_separators(spark):
     path = write_file("REVISION 1\nA\n\n\nREVISION 2\nB\n\nREVISION 3\nC")
-    got = sorted(r["text"] for r in text_files.read_records(spark, path, splittable=False).collect())
+    got = sorted(r["text"] for r in text_files.read_records(spark, path).collect())
     assert got == ["REVISION 1\nA", "REVISION 2\nB", "REVISION 3\nC"]
 
 
