@@ -17,6 +17,7 @@ and the list of steps, without a join.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +43,18 @@ def _literal(values: list[float]) -> Column:
     return F.split(F.lit(" ".join(f"{v:.5g}" for v in values)), " ").cast("array<double>")
 
 
-def domain_weights(labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int, key: str = "doc_id") -> tuple[list[float], list[list[float]]]:
-    """Log shares of the domains and, for each, the log frequency of every word bucket."""
-    # By the document's id, as by its text all copies would be chosen together.
-    chosen = labelled.where(F.col(domain).isin(domains)).orderBy(F.xxhash64(key), key, text, domain).limit(max_rows)
-    stages = Stages(labelled.sparkSession, "mixing-classifier")
-    rows = stages.write(chosen.select(F.col(domain).alias("domain"), words(text).alias("words")), "rows")
+def domain_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int, key: str = "doc_id") -> tuple[list[float], list[list[float]]]:
+    """Log shares of the domains and, for each, the log frequency of every word bucket.
+
+    The examples are chosen from ids and domains alone, by the id, as by text
+    all copies would be chosen together.  These are max_rows small rows, so they
+    are sent to the texts, which stay where they are.
+    """
+    marks = labelled.where(F.col(domain).isin(domains) & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(domain).alias("_domain"))
+    chosen = marks.orderBy(F.xxhash64("_key"), "_key").limit(max_rows)
+    stages = Stages(docs.sparkSession, "mixing-classifier")
+    examples = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+    rows = stages.write(examples.select(F.col("_domain").alias("domain"), words("_text").alias("words")), "rows")
     texts = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     counts = rows.select("domain", F.explode("words").alias("bucket")).groupBy("domain", "bucket").agg(F.count("*").alias("n"))
     known = {(r["domain"], r["bucket"]): r["n"] for r in counts.collect()}  # BUCKETS x domains at most
@@ -62,7 +69,7 @@ def domain_weights(labelled: DataFrame, domains: list[str], text: str, domain: s
 
 def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], text: str, domain: str, max_rows: int, key: str) -> DataFrame:
     """``docs`` with _tokens (words) and _shares (one per domain, in hundredths)."""
-    priors, weights = domain_weights(labelled, domains, text, domain, max_rows, key)
+    priors, weights = domain_weights(docs, labelled, domains, text, domain, max_rows, key)
     tables = [_literal(w) for w in weights]
     rows = docs.withColumn("_words", words(text))
     n = F.greatest(F.size("_words"), F.lit(1))
@@ -102,11 +109,12 @@ def mixing_rates(
 ) -> DataFrame:
     """``docs`` with tokens, shares (in the order of ``targets``) and rate.
 
-    ``labelled`` holds example texts with their ids and domains, of which at
+    ``labelled`` holds the ids and domains of example documents, of which at
     most ``max_rows`` are used; ``targets`` maps each domain to its wanted share
     of all tokens and is scaled to a sum of one.  Texts that are null or
     empty have no tokens, and the shares of the examples.  A domain that no
-    text has a share in keeps its error; the others still reach theirs.
+    text has a share in keeps its error; the others still reach theirs.  A
+    warning tells if that takes more than ``MAX_STEPS`` steps.
     """
     domains = list(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
@@ -130,6 +138,8 @@ def mixing_rates(
         # Scaled by each domain's size, a full step never overshoots.
         steps.append([e / b if b else 0.0 for e, b in zip(errors, before, strict=True)])
         now = totals(_rate(steps))
+    if len(steps) == MAX_STEPS:
+        warnings.warn(f"after {MAX_STEPS} steps the domains {domains} have {now} tokens; wanted shares are {goal}", stacklevel=2)
     return rows.select(*docs.columns, F.col("_tokens").alias("tokens"), F.col("_shares").alias("shares"), _rate(steps).alias("rate"))
 
 

@@ -230,7 +230,8 @@ def token_ids(tokenizer_json: str, by_word: bool):
                 end = len(word) - (word[-1:] in (".", ","))
                 core = word[:end]
                 lower = core.lower() if core.isascii() else core
-                parts[word] = (lower, word[end:]) if core.isalpha() else (word,)
+                # Some letters end in a combining mark in lower case, which stays with what follows.
+                parts[word] = (lower, word[end:]) if core.isalpha() and core.lower()[-1].isalpha() else (word,)
             learn([p for p in {p for two in parts.values() for p in two} if p not in known])
             for word, two in parts.items():
                 known[word] = b"".join([known[p] for p in two])

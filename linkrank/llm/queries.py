@@ -76,18 +76,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(docs, default_tokenizer(), by_word=True, with_ids=False)
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, domain) of the labelled documents: toxic, poor or good."""
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic, poor or good."""
     toxic, quality = F.col("toxic") == 1, F.col("quality") == 1
     domain = F.when(toxic, "toxic").when(quality, "good").otherwise("poor")
-    marks = labels.where("toxic is not null and quality is not null").select("doc_id", domain.alias("domain"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    return labels.where("toxic is not null and quality is not null").select("doc_id", domain.alias("domain"))
 
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should appear to reach the wanted shares of good, poor and toxic text."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = labelled_domains(docs, table(spark, data_dir, "labels"))
+    labelled = labelled_domains(table(spark, data_dir, "labels"))
     return mixing_rates(docs, labelled, DOMAIN_TARGETS).select("doc_id", "tokens", "shares", "rate")
 
 

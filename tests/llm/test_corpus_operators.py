@@ -13,7 +13,7 @@ from linkrank.llm.licenses import TEMPLATES, aligned, find_licenses, prepare, sc
 from linkrank.llm.mixing import domain_weights, mixing_rates
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.neighbours import nearest_neighbours
-from linkrank.llm.packing import pack_documents, plan_sequences
+from linkrank.llm.packing import pack_documents, plan_sequences, token_ids
 from linkrank.llm.repeats import GROUP, remove_repeats
 from linkrank.llm.surrogates import entity_surrogates, replace_entities
 from linkrank.llm.top_products import top_products
@@ -114,6 +114,18 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_words_have_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        definition = f.read()
+    by_word, whole = token_ids(definition, True), token_ids(definition, False)
+    rng = random.Random(9)
+    letters = "abZ09.,-'’!_@ßéñİıΣσςЖяżŉǰẞ中文ひ한ไทยनमस्ते\u0301\u0307\u200d\xa0\u2028🙂𝒳"
+    texts = ["BELEDİYESİ. İ, ΟΔΟΣ. ŉ.", " ", ""] + [" ".join("".join(rng.choice(letters) for _ in range(rng.randrange(7))) + rng.choice(["", ".", ","]) for _ in range(40)) for _ in range(400)]
+    for text in texts:
+        assert by_word(text).tolist() == whole(text).tolist(), text
+
+
 def test_plan_places_every_length():
     rng = random.Random(1)
     counts = Counter(min(2048, max(1, int(rng.gauss(700, 500)))) for _ in range(5000))
@@ -186,7 +198,7 @@ def test_copies_do_not_fill_the_mixing_sample(spark):
     first, *others = [r["text"] for r in texts.orderBy(F.xxhash64("text")).collect()]
     rows = list(enumerate([(first, "a")] * 300 + [(t, "b") for t in others]))
     table = spark.createDataFrame([(i, *r) for i, r in rows], "doc_id long, text string, domain string")
-    shares, _ = domain_weights(table, ["a", "b"], "text", "domain", 100)
+    shares, _ = domain_weights(table, table, ["a", "b"], "text", "domain", 100)
     assert np.exp(shares) == pytest.approx([0.5, 0.5], abs=0.2)
 
 
@@ -201,6 +213,17 @@ def test_toxicity_learns_and_scores_all_rows(spark):
     assert fit_toxicity(table, table.limit(0)).score(odd).agg(F.max("score")).first()[0] == 0.0
 
 
+def test_toxicity_learns_words_that_no_list_has(spark):
+    rng = random.Random(12)
+    # Made-up words of a made-up language; half of the toxic ones appear with other endings.
+    texts = [" ".join(words(rng, 40 - (i % 4 == 0)) + [f"grumpel{rng.choice('abcdef')}"] * (i % 4 == 0)) for i in range(1200)]
+    table = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.select("doc_id", "toxic"), trees=3)
+    odd = spark.createDataFrame([(1, "w3 w5 grumpelx w9"), (2, "w3 w5 w9"), (3, None)], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in model.score(odd).collect()}
+    assert score[1] > 0.7 > 0.3 > max(score[2], score[3])
+
+
 def test_vector_searches_match_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(600, 12))
