@@ -51,8 +51,8 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that good, poor and toxic text reach their wanted shares."""
-    labelled = labelled_domains(docs, table(spark, data_dir, "labels"))
-    rated = mixing_rates(docs.select(F.struct(*docs.columns).alias("row"), "text"), labelled, DOMAIN_TARGETS)
+    labelled = labelled_domains(table(spark, data_dir, "labels"))
+    rated = mixing_rates(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), labelled, DOMAIN_TARGETS)
     return repeat_by_rate(rated.select("row", "rate")).select("row.*")
 
 
