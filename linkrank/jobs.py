@@ -11,6 +11,7 @@ from linkrank.plans import (
     graph_queries,
     group_queries,
     rank_queries,
+    rank_updates,
     revision_queries,
     saved_graph_jobs,
     stream_jobs,
@@ -30,6 +31,8 @@ JOBS = {
     "pagerank_until_converged": rank_queries.pagerank_until_converged,
     "approx_rank_percentiles": rank_queries.approx_rank_percentiles,
     "yearly_ranks": rank_queries.yearly_ranks,
+    "rank_update": rank_updates.rank_update,
+    "article_ranks": rank_queries.article_ranks,
     # the graph at a cutoff
     "link_snapshot": graph_queries.link_snapshot,
     "snapshot_edges": graph_queries.snapshot_edges,
@@ -45,6 +48,8 @@ JOBS = {
     "snapshot_edge_diff": graph_queries.snapshot_edge_diff,
     "click_distances": graph_queries.click_distances,
     "related_pages": graph_queries.related_pages,
+    "misspelt_links": graph_queries.misspelt_links,
+    "round_trip_pages": graph_queries.round_trip_pages,
     # revision history
     "revisions_as_of": revision_queries.revisions_as_of,
     "latest_revision_as_of": revision_queries.latest_revision_as_of,
@@ -59,6 +64,7 @@ JOBS = {
     "link_history": revision_queries.link_history,
     "reverted_edits": revision_queries.reverted_edits,
     "editor_retention": revision_queries.editor_retention,
+    "editors_in_any_period": revision_queries.editors_in_any_period,
     # saved graphs and state
     "parse_adjacency_lines": saved_graph_jobs.parse_adjacency_lines,
     "export_adjacency_lines": saved_graph_jobs.export_adjacency_lines,

@@ -18,24 +18,22 @@ from linkrank.operators.snapshot import vertices
 from linkrank.session import partitions
 
 
-def chain_places(links: DataFrame, start: str) -> DataFrame:
-    """(title, anchor, steps, open) of titles inside chains, the start page excepted.
+def follow_to_end(pointers: DataFrame) -> DataFrame:
+    """(title, anchor, steps, open): where each chain of pointers (title, anchor) ends, and after how many.
 
-    ``anchor`` is the title before the chain and ``steps`` the clicks from
-    there.  ``open`` marks the members of closed rings, which have no anchor and
-    which nothing else links to.  The frame comes from ``write_stage``.
+    Every pass replaces a pointer by its pointer's pointer, so a chain of n
+    takes about log2(n) passes.  ``open`` marks titles whose chain runs into a
+    ring and never ends.  The frame comes from ``write_stage``.
     """
-    before = links.groupBy(F.col("dst").alias("title")).agg(F.count("*").alias("n_in"), F.min("src").alias("anchor"))
-    after = links.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("n_out"))
-    inner = before.join(after, "title").where((F.col("n_in") == 1) & (F.col("n_out") == 1) & (F.col("title") != start))
-    places, still_open = write_stage(inner.select("title", "anchor", F.lit(1).alias("steps"))), -1
+    places, still_open = write_stage(pointers.select("title", "anchor", F.lit(1).alias("steps"))), -1
     while True:
         hop = places.select(F.col("title").alias("anchor"), F.col("anchor").alias("next"), F.col("steps").alias("more"))
         jumped = write_stage(
             places.join(hop, "anchor", "left").select(
                 "title",
                 F.coalesce("next", "anchor").alias("anchor"),
-                (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+                # Rings would count on without end; their steps mean nothing.
+                F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(2**30)).alias("steps"),
                 F.col("next").isNotNull().alias("open"),
             )
         )
@@ -47,6 +45,16 @@ def chain_places(links: DataFrame, start: str) -> DataFrame:
         still_open = left
 
 
+def chain_places(links: DataFrame, start: str) -> DataFrame:
+    """``follow_to_end`` for titles with one link in and one link out, the start page excepted.
+
+    The anchor is the title before the chain.  Nothing else links to rings.
+    """
+    before = links.groupBy(F.col("dst").alias("title")).agg(F.count("*").alias("n_in"), F.min("src").alias("anchor"))
+    after = links.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("n_out"))
+    return follow_to_end(before.join(after, "title").where((F.col("n_in") == 1) & (F.col("n_out") == 1) & (F.col("title") != start)))
+
+
 def click_distances(pages: DataFrame, start: str) -> DataFrame:
     """(title, clicks) for every page (title, links) and link target; null where no path leads."""
     links = write_stage(pages.select(F.col("title").alias("src"), F.explode("links").alias("dst")))

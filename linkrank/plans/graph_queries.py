@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import parse_cutoff
-from linkrank.operators import distances, related
+from linkrank.operators import distances, page_states, related, round_trips
 from linkrank.operators import snapshot as snap
 from linkrank.operators.rank import materialize
 from linkrank.operators.revisions import latest_at_cutoffs, latest_revision, valid_revisions
 from linkrank.plans import DEFAULT_AS_OF
-from linkrank.sources.tables import read_revisions
+from linkrank.sources.tables import read_page_states, read_revisions
 
 
 def link_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -131,3 +131,15 @@ def click_distances(
 def related_pages(spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z", k: int = 10) -> DataFrame:
     """The k pages most often linked together with each page."""
     return related.related_pages(materialize(link_snapshot(spark, data_dir, as_of)), k)
+
+
+def misspelt_links(spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z") -> DataFrame:
+    """Linked titles without a page that are one wrong, missing or extra character away from a page."""
+    pages = link_snapshot(spark, data_dir, as_of)
+    return page_states.misspelt_links(page_states.with_state(pages, read_page_states(spark, data_dir), as_of))
+
+
+def round_trip_pages(spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z") -> DataFrame:
+    """The part of the graph each title belongs to: titles that lead to each other both ways."""
+    pages = materialize(link_snapshot(spark, data_dir, as_of))
+    return round_trips.round_trip_parts(snap.snapshot_edges(pages), snap.vertices(pages))

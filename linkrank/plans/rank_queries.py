@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import parse_cutoff
+from linkrank.operators import page_states
 from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
 from linkrank.plans import DEFAULT_AS_OF, DEFAULT_ROUNDS, STANDARD_CUTOFFS
-from linkrank.sources.tables import read_revisions
+from linkrank.sources.tables import read_page_states, read_revisions
 
 
 def _pages(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
@@ -170,3 +171,11 @@ def yearly_ranks(
     pages = snap.link_snapshots(read_revisions(spark, data_dir), cutoffs)
     ranks = rk.pagerank(pages, rounds, keys=["cutoff"])
     return ranks.select(F.col("cutoff").alias("as_of"), "title", "rank", F.col("is_page").alias("has_page"))
+
+
+def article_ranks(
+    spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z", rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Ranks of the articles alone, with links followed through redirects."""
+    pages = page_states.with_state(_pages(spark, data_dir, as_of), read_page_states(spark, data_dir), as_of)
+    return rk.pagerank(page_states.article_graph(pages), rounds).select("title", "rank")

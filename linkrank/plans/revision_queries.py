@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import history
+from linkrank.operators import editor_days, history
 from linkrank.operators import revisions as rv
 from linkrank.plans import DEFAULT_AS_OF
+from linkrank.session import new_output_dir
 from linkrank.sources.tables import read_revisions
 
 
@@ -73,3 +76,24 @@ def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new editors still edit in later months."""
     return history.editor_retention(read_revisions(spark, data_dir))
+
+
+def calendar_periods(first_year: int, last_year: int) -> list[tuple[dt.date, dt.date]]:
+    """Every month and every year of these years, and all of them together, as first and last day."""
+    starts = [dt.date(y, m, 1) for y in range(first_year, last_year + 1) for m in range(1, 13)] + [dt.date(last_year + 1, 1, 1)]
+    months = [(a, b - dt.timedelta(days=1)) for a, b in zip(starts, starts[1:])]
+    years = [(dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in range(first_year, last_year + 1)]
+    return [*months, *years, (dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))]
+
+
+def editors_in_any_period(
+    spark: SparkSession, data_dir: str, periods: list[tuple[dt.date, dt.date]] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """How many different people edited in each period, from daily summaries stored in ``<out>/days``.
+
+    Without ``periods``: every month and year from 2001 to 2010, and the whole time.
+    """
+    days = f"{out_dir or new_output_dir(spark, 'editor_days')}/days"
+    editor_days.add_editor_days(read_revisions(spark, data_dir), days)
+    wanted = spark.createDataFrame(periods or calendar_periods(2001, 2010), "first_day date, last_day date")
+    return editor_days.editors_in_periods(spark, days, wanted)

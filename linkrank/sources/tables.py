@@ -49,6 +49,15 @@ SKIP_PATTERNS = T.StructType(
     [T.StructField("pattern_id", T.IntegerType()), T.StructField("pattern", T.StringType())]
 )
 
+PAGE_STATES = T.StructType(
+    [
+        T.StructField("article_id", T.LongType()),
+        T.StructField("since", T.TimestampNTZType()),
+        T.StructField("namespace", T.IntegerType()),
+        T.StructField("redirect_to", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "revisions": REVISIONS,
     "dump_chunks": DUMP_CHUNKS,
@@ -57,6 +66,7 @@ SCHEMAS = {
     "state_lines": LINES,
     "text_lines": TEXT_LINES,
     "skip_patterns": SKIP_PATTERNS,
+    "page_states": PAGE_STATES,
 }
 
 
@@ -106,6 +116,10 @@ def read_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "skip_patterns")
 
 
+def read_page_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "page_states")
+
+
 def write_revisions(df: DataFrame, path: str) -> None:
     """Store a revisions table ordered by revision time.
 

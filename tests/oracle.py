@@ -18,6 +18,7 @@ TABLES = [
     "state_lines",
     "text_lines",
     "skip_patterns",
+    "page_states",
 ]
 
 SQL_DIR = Path(linkrank.plans.__file__).resolve().parent
