@@ -6,14 +6,16 @@ group named after its own id.  A linked title without a page joins the
 group of its smallest-id linker.  Parent pointers always go to a smaller
 id, so they form a forest; each page's group is the root of its tree.
 Roots are found by pointer jumping - every pass replaces a pointer by the
-pointer's pointer - so a chain of depth d needs about log2(d) passes, each
-one join over the pages.  This is not connected components: links from a
-larger id to a smaller one never merge groups.
+pointer's pointer - so a chain of depth d needs about log2(d) passes.  A page
+whose pointer is a root is done and set aside; later passes join only the
+rest.  This is not connected components: links from a larger id to a smaller
+one never merge groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from linkrank.operators.rank import drop_stage, materialize, write_stage
 BASE = 0.15
 DAMPING = 0.85
 
+# Pages that more than one in so many point to are joined by broadcast.
+FREQUENT = 1000
+
 
 def degree_seed(latest: DataFrame) -> DataFrame:
     """Raw link count of each latest revision (repeats and self-links kept) and its seed."""
@@ -36,6 +41,36 @@ def degree_seed(latest: DataFrame) -> DataFrame:
     )
 
 
+def _roots(pointers: DataFrame, keys: list[str], max_passes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """(keys, id, ptr) with every pointer leading to the root of its tree, and the staged tables behind it.
+
+    Pages that very many others point to are few - at most ``FREQUENT`` of
+    them can have more than a share of 1 / ``FREQUENT`` each - so they are sent to
+    all tasks, and the pages of a large group don't meet in one.
+    """
+    done, stages, rest = [], [], pointers
+    for _ in range(max_passes):
+        # Only pages that still moved have to follow their pointer once more.
+        counts = rest.groupBy(*keys, "ptr").agg(F.count(F.lit(1)).alias("n"))
+        total = rest.count()
+        frequent = counts.where(F.col("n") * FREQUENT > total).select(*keys, "ptr")
+        known = pointers if not done else reduce(DataFrame.unionByName, [*done, rest.select(*keys, "id", "ptr")])
+        hop = known.select(*keys, F.col("id").alias("ptr"), F.col("ptr").alias("next"))
+        frequent_hop = hop.join(F.broadcast(frequent), [*keys, "ptr"]).withColumn("often", F.lit(True))
+        far = rest.join(F.broadcast(frequent_hop), [*keys, "ptr"], "left")
+        near = far.where(F.col("often").isNull()).drop("next", "often").join(hop, [*keys, "ptr"], "left")
+        both = far.where("often").drop("often").unionByName(near)
+        jumped = write_stage(
+            both.select(*keys, "id", F.coalesce("next", "ptr").alias("ptr"), F.coalesce(F.col("next") != F.col("ptr"), F.lit(False)).alias("moved"))
+        )
+        stages.append(jumped)
+        done.append(jumped.where(~F.col("moved")).select(*keys, "id", "ptr"))
+        rest = jumped.where("moved").select(*keys, "id", "ptr")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, done), stages
+    raise RuntimeError("link groups did not settle; the parent chain is longer than expected")
+
+
 def link_groups(pages: DataFrame, max_passes: int = 64, keys: Sequence[str] = ()) -> DataFrame:
     """Group of every title of a snapshot: (keys, title, group_id, is_page).
 
@@ -55,31 +90,19 @@ def link_groups(pages: DataFrame, max_passes: int = 64, keys: Sequence[str] = ()
         .otherwise(F.col("article_id"))
         .alias("ptr"),
     )
-    ptr = stage = write_stage(page_ptr)
-    for _ in range(max_passes):
-        hop = ptr.select(*keys, F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"))
-        jumped = ptr.join(hop, [*keys, "ptr"], "left").select(
-            *keys, "id", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("ptr2") != F.col("ptr")).alias("moved")
-        )
-        jumped = write_stage(jumped)
-        moved = jumped.where(F.col("moved")).limit(1).count()
-        drop_stage(stage)
-        stage = jumped
-        ptr = jumped.select(*keys, "id", "ptr")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("link groups did not settle; the parent chain is longer than expected")
-    roots = ptr.select(*keys, F.col("id").alias("anchor"), F.col("ptr").alias("group_id"))
+    pointers = write_stage(page_ptr)
+    roots, stages = _roots(pointers, keys, max_passes)
     anchored = nodes.select(
         *keys,
         "title",
         F.col("article_id").isNotNull().alias("is_page"),
         F.when(F.col("article_id").isNotNull(), F.col("article_id")).otherwise(F.col("first_by")).alias("anchor"),
     )
+    roots = roots.select(*keys, F.col("id").alias("anchor"), F.col("ptr").alias("group_id"))
     # A page's anchor is itself; a non-page's anchor is its first linker.
     groups = materialize(anchored.join(roots, [*keys, "anchor"]).select(*keys, "title", "group_id", "is_page"))
-    drop_stage(stage)
+    for stage in (pointers, *stages):
+        drop_stage(stage)
     return groups
 
 

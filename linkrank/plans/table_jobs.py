@@ -11,12 +11,11 @@ from linkrank.operators import snapshot as snap
 from linkrank.operators.rank import materialize
 from linkrank.operators.revisions import latest_revision, valid_revisions
 from linkrank.session import new_output_dir
-from linkrank.sources.keyed_table import BUCKET, bucket_of, keep_greatest, merge_keyed, read_keyed
+from linkrank.sources.keyed_table import BUCKET, N_BUCKETS, KeyedTables, bucket_of, keep_greatest, merge_keyed, read_keyed
 from linkrank.sources.tables import read_revisions
 
 DELIVERED = ["article_id", "title", "ts_text", "editor", "editor_id", "main"]
 LATEST_COLUMNS = ["article_id", "rev_id", "title", "ts", "main"]
-N_BUCKETS = 64
 
 
 def _merge_deliveries(both: DataFrame) -> DataFrame:
@@ -88,13 +87,11 @@ def revisions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def store_snapshot(spark: SparkSession, revisions: DataFrame, as_of: str, state_dir: str) -> None:
     """Write the stored state at a cutoff: latest revision per article, pages by title."""
     latest = materialize(latest_revision(valid_revisions(revisions, parse_cutoff(as_of))))
-    latest.withColumn(BUCKET, bucket_of(["article_id"], N_BUCKETS)).write.mode("errorifexists").partitionBy(
-        BUCKET
-    ).parquet(f"{state_dir}/latest")
+    tables = KeyedTables(spark, state_dir)
+    tables.replace("latest", latest.withColumn(BUCKET, bucket_of(["article_id"], N_BUCKETS)))
     pages = snap.snapshot_detail(latest).select("title", "article_id", "rev_id", "ts", "links")
-    pages.withColumn(BUCKET, bucket_of(["title"], N_BUCKETS)).write.mode("errorifexists").partitionBy(
-        BUCKET
-    ).parquet(f"{state_dir}/snapshot")
+    tables.replace("snapshot", pages.withColumn(BUCKET, bucket_of(["title"], N_BUCKETS)))
+    tables.publish()
 
 
 def advance_snapshot(spark: SparkSession, state_dir: str, new_revisions: DataFrame) -> None:
@@ -103,21 +100,20 @@ def advance_snapshot(spark: SparkSession, state_dir: str, new_revisions: DataFra
     Articles with a newer revision get their latest row replaced; every title
     such an article held before or holds now is re-decided among all
     articles now claiming it (a rename frees the old title), and only those
-    titles' rows of the snapshot are rewritten.
+    titles' rows of the snapshot are rewritten.  Both tables change at once.
     """
-    latest_path, snap_path = f"{state_dir}/latest", f"{state_dir}/snapshot"
+    tables = KeyedTables(spark, state_dir)
     incoming = latest_revision(valid_revisions(new_revisions))
-    # The rows the merge is about to replace, kept before their files are rewritten.
-    before = materialize(read_keyed(spark, latest_path).join(incoming.select("article_id"), "article_id", "left_semi"))
+    before = tables.read("latest").join(incoming.select("article_id"), "article_id", "left_semi")
     resolve = keep_greatest(["ts", "rev_id"], ["article_id"], LATEST_COLUMNS)
-    merged = merge_keyed(spark, latest_path, incoming, ["article_id"], resolve, N_BUCKETS)
+    merged = tables.merge("latest", incoming, ["article_id"], resolve, N_BUCKETS)
     changed = merged.join(incoming.select("article_id", "rev_id"), ["article_id", "rev_id"], "left_semi")
     affected = (
         changed.select("title")
         .unionByName(before.join(changed.select("article_id"), "article_id", "left_semi").select("title"))
         .distinct()
     )
-    claims = read_keyed(spark, latest_path).join(affected, "title", "left_semi")
+    claims = tables.read("latest").join(affected, "title", "left_semi")
     winners = claims.groupBy("title").agg(F.max(F.struct("ts", "rev_id", "article_id", "main")).alias("w"))
     fresh = winners.select(
         "title",
@@ -142,7 +138,8 @@ def advance_snapshot(spark: SparkSession, state_dir: str, new_revisions: DataFra
         out = both.groupBy("title", BUCKET).agg(pick).where(~F.col("w.gone"))
         return out.select(*[F.col(f"w.{c}").alias(c) for c in cols], BUCKET)
 
-    merge_keyed(spark, snap_path, fresh.unionByName(gone), ["title"], replace, N_BUCKETS)
+    tables.merge("snapshot", fresh.unionByName(gone), ["title"], replace, N_BUCKETS)
+    tables.publish()
 
 
 def incremental_snapshot_merge(
@@ -163,4 +160,4 @@ def incremental_snapshot_merge(
     later = revisions.where(F.col("ts_text") > F.lit(a.text))
     between = valid_revisions(later, b).where(F.col("ts") > a.literal).drop("ts")
     advance_snapshot(spark, state_dir, between)
-    return read_keyed(spark, f"{state_dir}/snapshot").select("title", "article_id", "links")
+    return KeyedTables(spark, state_dir).read("snapshot").select("title", "article_id", "links")

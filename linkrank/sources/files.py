@@ -42,6 +42,28 @@ def rename(spark: SparkSession, path: str, to: str) -> None:
         raise OSError(f"cannot rename {path} to {to}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file as one string."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
+    """Write a small text file under the name ``draft`` and give it its own name once it is complete."""
+    require_new(spark, path)
+    fs, p = _fs_path(spark, draft)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
     fs, p = _fs_path(spark, path)

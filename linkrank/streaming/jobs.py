@@ -11,7 +11,7 @@ from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
 from linkrank.operators.revisions import valid_revisions
 from linkrank.sources import files
-from linkrank.sources.keyed_table import BUCKET, keep_greatest, merge_keyed, read_keyed
+from linkrank.sources.keyed_table import BUCKET, KeyedTables, keep_greatest, merge_keyed, read_keyed
 from linkrank.sources.tables import REVISIONS, TEXT_LINES
 
 LATEST_COLUMNS = ["article_id", "rev_id", "title", "ts", "main"]
@@ -74,13 +74,12 @@ def daily_edit_counts_stream(
 ) -> DataFrame:
     """Daily counts of distinct valid revisions and articles over a stream.
 
-    ``<out>/seen`` keeps one row per valid rev_id, partitioned by month; a
+    The table ``seen`` keeps one row per valid rev_id, partitioned by month; a
     batch adds only rev_ids not seen before (copies in any batch count
-    once).  ``<out>/counts`` holds one row per day, partitioned by month;
+    once).  ``counts`` holds one row per day, partitioned by month;
     after each batch only the months the batch touched are recounted from
     ``seen`` and rewritten, so late rows update their own day.
     """
-    seen_path, counts_path = f"{out_dir}/seen", f"{out_dir}/counts"
 
     def first_seen(both: DataFrame) -> DataFrame:
         pick = F.min(F.struct((~F.col("_new")).alias("old"), "article_id", "day")).alias("w")
@@ -95,22 +94,19 @@ def daily_edit_counts_stream(
             .dropDuplicates(["rev_id"])
             .withColumn("month", F.date_format("day", "yyyy-MM"))
         )
-        merged = merge_keyed(spark, seen_path, rows, ["rev_id"], first_seen, partition_col="month")
+        tables = KeyedTables(spark, out_dir)
+        merged = tables.merge("seen", rows, ["rev_id"], first_seen, partition_col="month")
         months = [r[0] for r in merged.select("month").distinct().collect()]
         if not months:
             return
-        counts = (
-            spark.read.parquet(seen_path)
-            .where(F.col("month").isin(months))
-            .groupBy("month", "day")
-            .agg(F.count(F.lit(1)).alias("n_revisions"), F.count_distinct("article_id").alias("n_articles"))
+        counts = tables.read("seen", months).groupBy("month", "day").agg(
+            F.count(F.lit(1)).alias("n_revisions"), F.count_distinct("article_id").alias("n_articles")
         )
-        rk.materialize(counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month"
-        ).parquet(counts_path)
+        tables.replace("counts", counts, "month", months)
+        tables.publish()
 
     _run(revision_stream(spark, source, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(counts_path).select(
+    return KeyedTables(spark, out_dir).read("counts").select(
         F.col("day").cast("date").alias("day"), "n_revisions", "n_articles"
     )
 
