@@ -121,4 +121,5 @@ JOBS = {
     "daily_edit_counts_stream": stream_jobs.daily_edit_counts_stream,
     "word_count_stream": stream_jobs.word_count_stream,
     "live_pagerank_stream": stream_jobs.live_pagerank_stream,
+    "edit_bursts_stream": stream_jobs.edit_bursts_stream,
 }

@@ -88,3 +88,33 @@ def editor_retention(revisions: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("months_later") == 0, F.col("n_editors"))).over(Window.partitionBy("started"))
     cohort = F.make_date(F.floor(F.col("started") / 12).cast("int"), F.col("started") % 12 + 1, F.lit(1))
     return counts.select(cohort.alias("cohort"), "months_later", "n_editors", size.alias("cohort_size"))
+
+
+def edit_bursts(edits: DataFrame, hours: int = 24) -> DataFrame:
+    """(article_id, started_at, ended_at, n_revisions, n_editors) of each burst of edits.
+
+    ``edits`` has one row per revision (article_id, ts, editor).  A burst is a
+    longest run in which each edit comes less than ``hours`` after the one before.
+    Months are cut into bursts by themselves; a month's first burst goes on from
+    the month before if the gap between them is small enough.
+    """
+    rows = edits.select("article_id", month_number("ts").alias("month"), "ts", "editor")
+    month = Window.partitionBy("article_id", "month").orderBy("ts")
+
+    def apart(now, before):
+        return F.coalesce(now >= before + F.make_dt_interval(hours=F.lit(hours)), F.lit(True)).cast("int")
+
+    numbered = rows.withColumn("first", apart(F.col("ts"), F.lag("ts").over(month)))
+    numbered = numbered.withColumn("number", F.sum("first").over(month.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = numbered.groupBy("article_id", "month", "number").agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("n"), F.collect_set("editor").alias("editors")
+    )
+    article = Window.partitionBy("article_id").orderBy("start")
+    parts = parts.withColumn("first", apart(F.col("start"), F.lag("end").over(article)))
+    parts = parts.withColumn("burst", F.sum("first").over(article.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("article_id", "burst").agg(
+        F.min("start").alias("started_at"),
+        F.max("end").alias("ended_at"),
+        F.sum("n").alias("n_revisions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("editors")))).cast("long").alias("n_editors"),
+    ).drop("burst")

@@ -30,6 +30,12 @@ def daily_edit_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return jobs.daily_edit_counts_stream(spark, stream_source(data_dir, "revisions"), f"{out}/tables", f"{out}/checkpoint")
 
 
+def edit_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each article's bursts of edits, kept current over the revision stream."""
+    out = _dirs(spark, "edit_bursts", out_dir)
+    return jobs.edit_bursts_stream(spark, stream_source(data_dir, "revisions"), f"{out}/tables", f"{out}/checkpoint")
+
+
 def word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts kept current over the text-line stream."""
     out = _dirs(spark, "word_count_stream", out_dir)

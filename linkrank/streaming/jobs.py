@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from linkrank.functions.text import tokens
 from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
+from linkrank.operators.history import edit_bursts
 from linkrank.operators.revisions import valid_revisions
 from linkrank.sources import files
-from linkrank.sources.keyed_table import BUCKET, KeyedTables, keep_greatest, merge_keyed, read_keyed
+from linkrank.sources.keyed_table import BUCKET, KeyedTables, bucket_of, keep_greatest, merge_keyed, read_keyed
 from linkrank.sources.tables import REVISIONS, TEXT_LINES
 
 LATEST_COLUMNS = ["article_id", "rev_id", "title", "ts", "main"]
@@ -111,6 +112,35 @@ def daily_edit_counts_stream(
     )
 
 
+def edit_bursts_stream(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1
+) -> DataFrame:
+    """Bursts of edits of every article, kept current over a stream of revisions.
+
+    ``edits`` keeps one row per valid revision, its first delivery; after each
+    batch the bursts of the parts it touched are cut anew, so late edits extend
+    or join bursts however late they come.  Both tables change at once, and a
+    batch that is replayed after a stop changes nothing.
+    """
+    columns = ["rev_id", "article_id", "ts", "editor", "ingested_at"]
+
+    def first_delivery(both: DataFrame) -> DataFrame:
+        first = both.groupBy("rev_id", BUCKET).agg(F.min(F.struct("ingested_at", "article_id", "ts", "editor")).alias("r"))
+        return first.select("rev_id", "r.article_id", "r.ts", "r.editor", "r.ingested_at", BUCKET)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = KeyedTables(spark, out_dir)
+        merged = tables.merge("edits", valid_revisions(batch).select(*columns), ["article_id"], first_delivery)
+        touched = [r[0] for r in merged.select(BUCKET).distinct().collect()]
+        if touched or not tables.exists("bursts"):
+            bursts = edit_bursts(merged).withColumn(BUCKET, bucket_of(["article_id"]))
+            tables.replace("bursts", bursts, parts=touched)
+            tables.publish()
+
+    _run(revision_stream(spark, source, files_per_batch), handle, checkpoint)
+    return KeyedTables(spark, out_dir).read("bursts").drop(BUCKET)
+
+
 def word_count_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:

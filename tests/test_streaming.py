@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.jobs import JOBS
+from linkrank.sources import files
 from linkrank.streaming import jobs as sj
+from tests.oracle import compare, run_sql
 
 
 def split_table(src: str, order: str, parts: int) -> list[str]:
@@ -85,3 +87,14 @@ def test_live_ranks_end_at_full_history(spark, sf0001, revision_parts):
     assert got.keys() == expected.keys()
     for t, v in expected.items():
         assert got[t] == pytest.approx(v, rel=1e-12)
+
+
+def test_bursts_join_late_edits_and_survive_a_stop(spark, sf0001, revision_parts, monkeypatch):
+    work = tempfile.mkdtemp(prefix="linkrank-stream-")
+    sj.edit_bursts_stream(spark, staged(revision_parts, 2), work + "/t", work + "/c")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "publish_text", lambda *args: 1 / 0)  # as if the run were stopped before its tables change
+        with pytest.raises(Exception):
+            sj.edit_bursts_stream(spark, staged(revision_parts, 3), work + "/t", work + "/c")
+    got = [tuple(r) for r in sj.edit_bursts_stream(spark, staged(revision_parts, 4), work + "/t", work + "/c").collect()]
+    assert compare(got, run_sql("edit_bursts_stream", sf0001)) is None
