@@ -50,6 +50,7 @@ JOBS = {
     "related_pages": graph_queries.related_pages,
     "misspelt_links": graph_queries.misspelt_links,
     "round_trip_pages": graph_queries.round_trip_pages,
+    "link_communities": graph_queries.link_communities,
     # revision history
     "revisions_as_of": revision_queries.revisions_as_of,
     "latest_revision_as_of": revision_queries.latest_revision_as_of,

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import parse_cutoff
-from linkrank.operators import distances, page_states, related, round_trips
+from linkrank.operators import communities, distances, page_states, related, round_trips
 from linkrank.operators import snapshot as snap
 from linkrank.operators.rank import materialize
 from linkrank.operators.revisions import latest_at_cutoffs, latest_revision, valid_revisions
 from linkrank.plans import DEFAULT_AS_OF
+from linkrank.session import new_output_dir
 from linkrank.sources.tables import read_page_states, read_revisions
 
 
@@ -143,3 +144,18 @@ def round_trip_pages(spark: SparkSession, data_dir: str, as_of: str = "2009-01-0
     """The part of the graph each title belongs to: titles that lead to each other both ways."""
     pages = materialize(link_snapshot(spark, data_dir, as_of))
     return round_trips.round_trip_parts(snap.snapshot_edges(pages), snap.vertices(pages))
+
+
+def link_communities(
+    spark: SparkSession, data_dir: str, as_of: str = "2009-01-01T00:00:00Z", out_dir: str | None = None
+) -> DataFrame:
+    """The wiki's topics: groups of titles linked much more with each other than with the rest.
+
+    Writes ``<out>/communities`` and, beside it, their ``modularity``.
+    """
+    out = out_dir or new_output_dir(spark, "link_communities")
+    pages = materialize(link_snapshot(spark, data_dir, as_of))
+    found, quality = communities.link_communities(snap.snapshot_edges(pages), snap.vertices(pages))
+    found.write.parquet(f"{out}/communities")
+    spark.createDataFrame([(quality,)], "modularity double").write.parquet(f"{out}/modularity")
+    return spark.read.parquet(f"{out}/communities")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.jobs import JOBS
+from linkrank.operators.communities import link_communities
 from linkrank.operators.distances import click_distances
 from linkrank.operators.related import related_pages
 from linkrank.plans.graph_queries import link_snapshot
@@ -71,3 +72,22 @@ def test_search_index_lies_in_rank_order(spark, sf0001, out_dir):
         stored += pq.read_table(f"{out_dir}/index/{name}").to_pylist()
     order = [(r["word"].encode(), -r["rank"], r["title"].encode()) for r in stored]
     assert order == sorted(order)
+
+
+def test_planted_communities_are_found(spark):
+    rng = random.Random(4)
+    links = set()
+    for group in range(4):
+        for i in range(12):
+            links |= {(f"g{group}-{i:02d}", f"g{group}-{j:02d}") for j in rng.sample(range(12), 5) if i != j}
+    links |= {(f"g{g}-00", f"g{(g + 1) % 4}-03") for g in range(4)} | {("pair-a", "pair-b"), ("pair-b", "pair-a")}
+    titles = sorted({t for pair in links for t in pair} | {"alone"})
+    found, quality = link_communities(spark.createDataFrame(sorted(links), "src string, dst string"), spark.createDataFrame([(t,) for t in titles], "title string"))
+    got = {r["title"]: r["community"] for r in found.collect()}
+    assert got == {t: t if t == "alone" else "pair-a" if t.startswith("pair") else f"{t[:3]}00" for t in titles}
+    pairs = {tuple(sorted(p)) for p in links}
+    ends = collections.Counter(got[t] for pair in pairs for t in pair)
+    inside = sum(got[a] == got[b] for a, b in pairs)
+    assert quality == pytest.approx(inside / len(pairs) - sum((n / 2 / len(pairs)) ** 2 for n in ends.values()))
+    none, quality = link_communities(spark.createDataFrame([], "src string, dst string"), spark.createDataFrame([("a",)], "title string"))
+    assert [tuple(r) for r in none.collect()] == [("a", "a")] and quality == 0
