@@ -75,12 +75,17 @@ def parse_cutoff(as_of: str) -> Cutoff:
 LENIENT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)Z"
 
 
+# Fields that lead this many years ahead are past any cutoff, and soon past what a timestamp holds.
+FURTHEST = 25_000
+
+
 def lenient_ts(c: Column | str) -> Column:
     """Parse a revision time the lenient way: out-of-range fields roll over.
 
     30 February becomes 2 March (1 March in a leap year), hour 25 the next
     day's 01:00, and text after the closing Z is ignored; a time that does
-    not match the field layout is NULL.  The result is zone-free.
+    not match the field layout, or that lies more than ``FURTHEST`` years ahead,
+    is NULL.  The result is zone-free.
     """
     c = _col(c)
     part = [F.regexp_extract(c, LENIENT_PATTERN, i).try_cast("long") for i in range(1, 7)]
@@ -95,4 +100,5 @@ def lenient_ts(c: Column | str) -> Column:
         F.lit(0),
     )
     shift = F.make_dt_interval(*[n.try_cast("int") for n in (day - 1, hour, minute)], second.cast("double"))
-    return F.when(c.rlike(LENIENT_PATTERN), first + shift)
+    fits = (year + months / 12 <= FURTHEST) & (day <= 366 * FURTHEST) & (hour <= 8784 * FURTHEST) & (second <= 31_622_400 * FURTHEST)
+    return F.when(c.rlike(LENIENT_PATTERN) & fits, first + shift)

@@ -127,17 +127,21 @@ def build_graph(
     keys: Sequence[str] = (),
     extra_titles: DataFrame | None = None,
     chunk_links: int = CHUNK_LINKS,
+    stored: bool = False,
 ) -> RankGraph:
     """Prepare pages (keys, title, links) for ranking.
 
     ``extra_titles`` (keys, title) adds vertices that are neither pages nor
-    link targets, e.g. titles of saved state without a page.
+    link targets, e.g. titles of saved state without a page.  ``stored`` says
+    that the pages are a checkpoint or a table already.
     """
     keys = tuple(keys)
     n = partitions(pages.sparkSession)
     # Both the edges and the vertices come from the pages; materialising them
     # once means the snapshot behind them is computed once, not twice.
-    pages = materialize(pages.select(*keys, "title", "links"))
+    pages = pages.select(*keys, "title", "links")
+    if not stored:
+        pages = materialize(pages)
     edges = (
         pages.where(F.size("links") > 0)
         .select(*keys, F.col("title").alias("src"), F.posexplode("links").alias("pos", "dst"))

@@ -150,19 +150,17 @@ def revisions_per_article(revisions: DataFrame) -> DataFrame:
         "article_id", "rev_id", "title", parse_ts("ts_text").alias("ts")
     )
     by_rev = per_rev.groupBy("article_id", "rev_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("ts").alias("ts")
+        F.count(F.lit(1)).alias("rows"), F.max("ts").alias("ts"), F.collect_set("title").alias("titles")
     )
-    counts = by_rev.groupBy("article_id").agg(
+    return by_rev.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("n_revisions"),
         F.count("ts").alias("n_valid"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        # Names of one page are few, so they fit a row.
+        F.size(F.array_distinct(F.flatten(F.collect_set("titles")))).cast("long").alias("n_titles"),
         (F.sum("rows") - F.count(F.lit(1))).alias("n_copies"),
     )
-    titles = per_rev.groupBy("article_id").agg(F.count_distinct("title").alias("n_titles"))
-    return counts.join(titles, "article_id").select(
-        "article_id", "n_revisions", "n_valid", "first_ts", "last_ts", "n_titles", "n_copies"
-    )
 
 
 def editor_activity(revisions: DataFrame) -> DataFrame:

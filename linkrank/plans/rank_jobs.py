@@ -108,7 +108,7 @@ def run_rank_job(
     if done_path is not None:
         init = spark.read.parquet(done_path).select("title", "rank")
 
-    graph = rk.build_graph(pages, extra_titles=extra_titles)
+    graph = rk.build_graph(pages, extra_titles=extra_titles, stored=True)
 
     def save(k: int, state: DataFrame) -> DataFrame | None:
         if k == rounds:

@@ -30,7 +30,7 @@ def store_ranks(spark: SparkSession, revisions: DataFrame, as_of: str, state: st
     snap.snapshot_detail(spark.read.parquet(f"{state}/latest")).select("title", "links").write.parquet(f"{state}/pages")
     pages = spark.read.parquet(f"{state}/pages")
     ranks, _ = rk.until_converged(pages, eps)
-    graph = rk.build_graph(pages)
+    graph = rk.build_graph(pages, stored=True)
     after = rk.rank_round(graph, rk.initial_state(graph, ranks)).select("title", F.col("rank").alias("after"))
     ranks.join(after, "title").select("title", "rank", (F.col("after") - F.col("rank")).alias("residual")).write.parquet(f"{state}/ranks")
     graph.release()

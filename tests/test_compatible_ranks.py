@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from linkrank.functions.timestamps import lenient_ts
 from linkrank.jobs import JOBS
 from tests.tables import data_folder
 
@@ -89,3 +90,10 @@ def test_matches_brute_force(spark, rounds):
     for t, v in expected.items():
         assert got[t] == pytest.approx(v, rel=1e-12), t
     assert "" in got and "a--!--b" in got
+
+
+def test_times_far_ahead_are_left_out(spark):
+    texts = ["2004-01-999999999T00:00:00Z", "2004-01-01T999999999:00:00Z", "999999999-01-01T00:00:00Z", "2004-99999999999999999999-01T00:00:00Z",
+             "2004-999999999-01T00:00:00Z", "2004-01-01T00:00:999999999999999Z", "2004-01-01T00:2147483647:00Z", "2004-01-32T25:00:00Z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_ts("t")).collect()
+    assert [r[0] for r in rows[:6]] == [None] * 6 and rows[7][0] == dt.datetime(2004, 2, 2, 1)
