@@ -5,7 +5,6 @@ import pytest
 
 from linkrank.functions.timestamps import parse_cutoff
 from linkrank.jobs import JOBS
-from linkrank.operators import rank as rk
 from linkrank.operators.editor_days import add_editor_days, editors_in_periods
 from linkrank.operators.revisions import valid_revisions
 from linkrank.plans.graph_queries import link_snapshot
@@ -14,6 +13,18 @@ from linkrank.plans.revision_queries import calendar_periods
 from linkrank.sources.tables import read_revisions
 
 
+def fixed_point(pages):
+    """Ranks that the update rule no longer changes, in plain Python."""
+    ranks = dict.fromkeys([*pages, *(t for links in pages.values() for t in links)], 1.0)
+    for _ in range(300):
+        received = dict.fromkeys(ranks, 0.15)
+        for title, links in pages.items():
+            for target in links:
+                received[target] += 0.85 * ranks[title] / len(links)
+        ranks = received
+    return ranks
+
+
 def test_updated_ranks_stay_close_over_several_dates(spark, sf0001, out_dir):
     dates = ["2006-01-01T00:00:00Z", "2006-06-01T00:00:00Z", "2006-06-02T00:00:00Z", "2008-12-01T00:00:00Z"]
     revisions = read_revisions(spark, sf0001)
@@ -22,7 +33,7 @@ def test_updated_ranks_stay_close_over_several_dates(spark, sf0001, out_dir):
     for i, (a, b) in enumerate(zip(dates, dates[1:])):
         newer = valid_revisions(revisions, b).where(f"ts > '{parse_cutoff(a).when}'").drop("ts")
         passed.append(update_ranks(spark, f"{out_dir}/{i}", newer, f"{out_dir}/{i + 1}"))
-    want = {r["title"]: r["rank"] for r in rk.pagerank(link_snapshot(spark, sf0001, dates[-1]), 100).collect()}
+    want = fixed_point({r["title"]: r["links"] for r in link_snapshot(spark, sf0001, dates[-1]).collect()})
     got = {r["title"]: r["rank"] for r in spark.read.parquet(f"{out_dir}/{len(dates) - 1}/ranks").collect()}
     assert set(got) == set(want)
     assert all(got[t] == pytest.approx(want[t], rel=1e-6) for t in want)
