@@ -17,14 +17,15 @@
    bucket of n texts costs n pairs.
 4. The shingle sets of each pair are compared exactly; pairs at or above
    the threshold are links, and connected texts form a group.
-5. Texts unlike the first of their bucket are compared with up to 16 others
-   of it, which covers a bucket of 16 texts completely.  Larger ones that
-   then still hold several groups take turns with further texts while that
-   links many of them.
-6. The texts left in such buckets are searched completely.  Two similar texts
-   must share one of their rarest shingles, near enough to the front that
-   those behind it suffice for the similarity; only such pairs of different
-   groups are compared.
+5. A bucket that then still holds several groups has gathered texts that are
+   somewhat alike, such as those with one long passage in common.  They get
+   a second, longer signature with longer bands, which splits such buckets:
+   2 in 100,000 pairs at a similarity of 0.8 share none of its bands, and
+   of texts that are half alike most share none.
+6. The texts left in buckets with several groups are searched completely.
+   Two similar texts must share one of their rarest shingles, near enough to
+   the front that those behind it suffice for the similarity; only such pairs
+   of different groups are compared.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ from linkrank.llm.tables import Stages
 
 SHINGLE = 5
 SIMILARITY = 0.8
-PIVOTS = 16  # texts of an unsettled bucket that its others are compared with in a round
 BANDS = 30
 ROWS = 5
+LONGER_BANDS = 60  # the second signature, for texts in buckets that hold several groups
+LONGER_ROWS = 8
+BLOCK = 200_000  # words whose arrivals a task has in memory at a time, but for longer texts
 HEAVIEST = 1.1  # weight of a shingle of LONG characters or more; an empty one would have 1
 LONG = 60
 
@@ -109,22 +112,41 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 _SKETCH = StructType([StructField("bands", ArrayType(LongType())), StructField("shingles", BinaryType())])
 
 
+def in_blocks(values: pd.Series, size: int = BLOCK) -> Iterator[pd.Series]:
+    """Consecutive parts of a column of arrays that hold about ``size`` elements each."""
+    part = values.map(len).cumsum() // size
+    for _, block in values.groupby(part.to_numpy()):
+        yield block
+
+
 def sketcher(size: int, bands: int, rows: int):
     """Column function: hashed words to band keys and the sorted 32-bit shingle set."""
 
     @F.pandas_udf(_SKETCH)
     def sketch(words: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in words:
-            keys, sets = [], []
-            for i in range(0, len(batch), 500):  # bounds the memory for arrivals in flight
-                block = [weighted_shingles(w, size) for w in batch.iloc[i : i + 500]]
-                keys += list(band_keys(signatures(block, bands * rows), bands))
-                sets += [np.unique((h >> np.uint64(32)).astype(np.uint32)).tobytes() for h, _ in block]
-            yield pd.DataFrame({"bands": keys, "shingles": sets})
+            for block in in_blocks(batch):
+                weighted = [weighted_shingles(w, size) for w in block]
+                keys = list(band_keys(signatures(weighted, bands * rows), bands))
+                sets = [np.unique((h >> np.uint64(32)).astype(np.uint32)).tobytes() for h, _ in weighted]
+                yield pd.DataFrame({"bands": keys, "shingles": sets})
 
     return sketch
 
 
+def longer_bands(bands: int = LONGER_BANDS, rows: int = LONGER_ROWS):
+    """Column function: shingle sets to the band keys of a signature in which all shingles weigh the same."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys(sets: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in sets:
+            for block in in_blocks(batch.map(lambda s: np.frombuffer(s, np.uint32))):
+                even = [(mix(s.astype(np.uint64)), np.ones(len(s))) for s in block]
+                yield pd.Series(list(band_keys(signatures(even, bands * rows), bands)))
+
+    return keys
+
+
 def similar(threshold: float):
     """Column function: do two shingle sets have at least this Jaccard similarity?"""
 
@@ -179,6 +201,18 @@ def pairs_across_groups(texts: DataFrame, threshold: float, stages: Stages) -> D
     return pairs.select(F.greatest("node", "node_2").alias("node"), F.least("node", "node_2").alias("other")).distinct()
 
 
+def in_split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, group, other) for the texts of buckets (band, node) that hold several groups.
+
+    A text without a group is its own.  ``other`` is a text of the bucket's
+    lowest group, null for those of that group.
+    """
+    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"))
+    several = placed.groupBy("band").agg(F.min(F.struct("group", "node")).alias("low"), F.max("group").alias("high")).where("low.group != high")
+    other = F.when(F.col("group") != F.col("low.group"), F.col("low.node"))
+    return placed.join(several, "band").select("node", "group", other.alias("other")).distinct()
+
+
 def hashed_words(text: str):
     """The lower-cased words of a text as 64-bit hashes whose low byte is the word's length."""
     words = F.filter(F.split(F.lower(F.col(text)), r"\s+"), lambda w: w != "")
@@ -232,47 +266,18 @@ def near_duplicate_groups(
         both = pairs.join(left, "node").join(right, "other")
         return stages.write(both.where(similar(similarity)("a", "b")).select("node", "other"), step)
 
-    def with_pivots(members: DataFrame, bucket: DataFrame, turn: int) -> DataFrame:
-        """``members`` (band, node, ...) beside up to PIVOTS texts of their bucket."""
-        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        # The limit on the place applies inside each task before the shuffle too.
-        pivots = bucket.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).drop("place")
-        return members.join(pivots.select("band", F.struct(*[c for c in pivots.columns if c != "band"]).alias("pivot")), "band")
-
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.greatest("node", "pivot.node").alias("node"), F.least("node", "pivot.node").alias("other")).distinct()
-
-    firsts = buckets.where("node != other")
-    links = linked(firsts.select("node", "other").distinct(), "links-first")
-    unlike = stages.write(firsts.join(links, ["node", "other"], "left_anti").select("band", "node"), "unlike")
-    bucket = buckets.select("band", "node").join(unlike.select("band").distinct(), "band")
-    pairs = ordered(with_pivots(unlike, bucket, 0).where("node != pivot.node"))
-    links = links.union(linked(pairs.join(links, ["node", "other"], "left_anti"), "links-0"))
-    groups = connected_groups(links, stages, "groups-0")
-    large = buckets.select("band", "node").join(
-        buckets.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > PIVOTS).select("band"), "band"
-    )
-    turn = 0
-    while True:
-        turn += 1
-        # Large buckets whose members are not all in one group yet.
-        placed = large.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"))
-        spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        unsettled = stages.write(placed.join(spread.select("band"), "band"), f"unsettled-{turn}")
-        if unsettled.isEmpty():
-            break
-        pairs = with_pivots(unsettled, unsettled, turn).where(F.col("group") != F.col("pivot.group"))
-        found = linked(ordered(pairs), f"links-{turn}")
-        links = links.union(found)
-        # Once a turn links few texts, few links are left to find, and a complete search is cheap.
-        last = found.count() * PIVOTS < unsettled.count()
-        if last:
-            rest = unsettled.select("node", "group").distinct().join(compared, "node")
-            links = links.union(linked(pairs_across_groups(rest, similarity, stages), "links-rest"))
-        stages.drop(f"unsettled-{turn}")
-        groups = connected_groups(links, stages, f"groups-{turn}")
-        if last:
-            break
+    def merged(groups: DataFrame, links: DataFrame, step: str) -> DataFrame:
+        """The groups after further links."""
+        return connected_groups(groups.select("node", F.col("group").alias("other")).union(links), stages, step)
+
+    firsts = buckets.where("node != other").select("node", "other").distinct()
+    groups = connected_groups(linked(firsts, "links-first"), stages, "groups-first")
+    unsettled = in_split_buckets(buckets, groups).select("node").distinct().join(compared, "node")
+    longer = stages.write(unsettled.select("node", F.explode(longer_bands()("shingles")).alias("band")), "longer")
+    firsts = in_split_buckets(longer, groups).where("other IS NOT NULL").select("node", "other")
+    groups = merged(groups, linked(firsts, "links-longer"), "groups-longer")
+    rest = in_split_buckets(longer, groups).select("node", "group").distinct().join(compared, "node")
+    groups = merged(groups, linked(pairs_across_groups(rest, similarity, stages), "links-rest"), "groups")
     best = groups.join(nodes.select("node", "key"), "node").groupBy("group").agg(
         F.min_by("node", F.struct(F.col("key").isNull(), "key", "node")).alias("best")
     )
