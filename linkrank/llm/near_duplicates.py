@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -193,11 +193,18 @@ def pairs_across_groups(texts: DataFrame, threshold: float, stages: Stages) -> D
     # The smaller set of a pair has its first common shingle still nearer to the front.
     short = long.where(F.col("behind") >= 2 * threshold / (1 + threshold) * F.col("size") - slack)
     long = long.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("node", "group", "size", "behind")])
+
+    def enough(behind: str, size: str, behind_2: str, size_2: str) -> Column:
+        """Can sets of these sizes, the second no smaller, be similar with so many shingles at or behind a common one?"""
+        return F.least(behind, behind_2) >= threshold / (1 + threshold) * (F.col(size) + F.greatest(size, size_2)) - slack
+
     # Groups meet before their texts do, so the texts of a large group are not paired with each other.
-    meeting = short.select("shingle", "group").distinct().join(long.select("shingle", "group_2").distinct(), "shingle").where("group != group_2")
-    pairs = meeting.join(short, ["shingle", "group"]).join(long, ["shingle", "group_2"]).where(F.col("size") <= F.col("size_2"))
-    enough = threshold / (1 + threshold) * (F.col("size") + F.col("size_2")) - slack
-    pairs = pairs.where(F.least("behind", "behind_2") >= enough)
+    # A group stands for its texts with the best values that any of them has.
+    ones = short.groupBy("shingle", "group").agg(F.max("behind").alias("most"), F.min("size").alias("least"))
+    others = long.groupBy("shingle", "group_2").agg(F.max("behind_2").alias("most_2"), F.min("size_2").alias("least_2"))
+    meeting = ones.join(others, "shingle").where(F.col("group") != F.col("group_2")).where(enough("most", "least", "most_2", "least_2"))
+    half = meeting.drop("most", "least").join(short, ["shingle", "group"]).where(enough("behind", "size", "most_2", "least_2"))
+    pairs = half.join(long, ["shingle", "group_2"]).where("size <= size_2").where(enough("behind", "size", "behind_2", "size_2"))
     return pairs.select(F.greatest("node", "node_2").alias("node"), F.least("node", "node_2").alias("other")).distinct()
 
 
