@@ -216,6 +216,7 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
     # Surroundings that occur more than once are repeated as a whole.
     whole = kinds.where("n > 1").select("anchor", "around", F.lit(-back).alias("from"), F.lit(span).alias("to"))
     found = stages.write(usual.unionByName(large).unionByName(whole), "ranges")
+    stages.drop("contexts", "kinds")
     wanted = found.groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     moved = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("at")).alias("from"), (r["to"] + F.col("at")).alias("to")))
     return places.join(wanted, ["anchor", "around"]).groupBy("text_hash").agg(F.flatten(F.collect_list(moved)).alias("spans"))
