@@ -7,9 +7,9 @@ without sorting all suffixes of the corpus in one place:
    the one with the smallest hash is chosen.  Copies of a window choose the
    same place, so they meet under the hash of that string.  There is about
    one anchor for 150 bytes of text.
-2. An anchor's surroundings - ``span`` bytes on, and as far back as a window
-   around it can reach - hold every window that chose it.  Equal surroundings
-   count as one with a number of occurrences, so exact copies stay cheap.
+2. An anchor's surroundings are the windows that chose it, which follow each
+   other, so every window belongs to one anchor.  Equal surroundings count as
+   one with a number of occurrences, so exact copies stay cheap.
 3. For every anchor string with several surroundings, their suffixes from
    the anchor on are sorted.  A scan of the common-prefix lengths with a stack
    yields the tree of intervals: groups of suffixes and the length all of
@@ -18,7 +18,8 @@ without sorting all suffixes of the corpus in one place:
    right match together tell which bytes belong to a repeated window.
 4. Groups larger than ``GROUP`` surroundings would be too much for one task.
    Their windows are hashed and counted instead, which is exact as well and
-   spreads over all tasks.
+   spreads over all tasks.  Neighbouring windows have most bytes in common, so
+   only those whose common bytes occur more than once need counting.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,7 @@ SPAN = 400
 GRAM = 100
 GROUP = 20_000
 BATCH = 5_000  # surroundings that a task compares at a time, about
+NEXT = 50  # neighbouring windows of a large group that are first judged by their common bytes
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -58,15 +59,27 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
-def anchors(data: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the strings chosen by at least one window of the text."""
+def anchors(data: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(places, hashes, first, last) of the strings chosen by windows, and the starts of the windows that chose each.
+
+    Of equal strings in a window the first is chosen.
+    """
     hashes = gram_hashes(data, gram)
     wide = span - gram + 1
     lowest = over_windows(np.minimum, hashes, wide)
-    # A string is chosen if the highest of these minima around it is its own hash.
+    # A string has the lowest hash of a window if the highest of these minima around it is its own hash.
     edge = np.zeros(wide - 1, np.uint64)
-    chosen = np.flatnonzero(over_windows(np.maximum, np.concatenate([edge, lowest, edge]), wide) == hashes)
-    return chosen, hashes[chosen]
+    at = np.flatnonzero(over_windows(np.maximum, np.concatenate([edge, lowest, edge]), wide) == hashes)
+    chosen = hashes[at]
+    # Windows with the same minimum follow each other, and so do the strings that have it.
+    starts = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+    ends = np.append(starts[1:], len(lowest)) - 1
+    new = np.concatenate([[True], chosen[1:] != chosen[:-1]])
+    run = np.cumsum(new) - 1
+    first = np.where(new, starts[run], np.concatenate([[0], at[:-1] + 1]))
+    last = np.minimum(ends[run], at)
+    used = first <= last
+    return at[used], chosen[used], first[used], last[used]
 
 
 def over_windows(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
@@ -80,7 +93,17 @@ def over_windows(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
 
 
 def shared_right(a: bytes, b: bytes) -> int:
-    return len(commonprefix([a, b]))
+    """How many bytes both begin with."""
+    same, end = 0, min(len(a), len(b))
+    if a[:end] == b[:end]:
+        return end
+    while end - same > 1:
+        middle = (same + end) // 2
+        if a[same:middle] == b[same:middle]:
+            same = middle
+        else:
+            end = middle
+    return same
 
 
 def prefix_intervals(rights: list[bytes]) -> Iterator[tuple[int, list[int]]]:
@@ -153,34 +176,42 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
     ``texts`` has (text_hash, text, copies), one row per distinct text.
     """
     stages = Stages(texts.sparkSession, "repeats")
-    back = span - gram
+    columns = ["text_hash", "at", "before", "after", "anchor", "around"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            keys, names, numbers = [], [], [np.empty((4, 0), np.int64)]
             for key, text in zip(batch["text_hash"], batch["text"], strict=True):
                 data = text.encode()
-                if len(data) >= span:
-                    for at, h in zip(*(a.tolist() for a in anchors(np.frombuffer(data, np.uint8), span, gram)), strict=True):
-                        around = data[max(0, at - back) : at + span]
-                        # Where the text ends is part of what surrounds the anchor.
-                        name = hashlib.blake2b(around, digest_size=16, salt=min(at, back).to_bytes(4, "big"))
-                        rows.append((key, at, h - (1 << 63), name.digest()))
-            yield pd.DataFrame(rows, columns=["text_hash", "at", "anchor", "around"])
-
-    places = stages.write(texts.select("text_hash", "text").mapInPandas(find, "text_hash binary, at int, anchor long, around binary"), "anchors")
-    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "at")).alias("sample"))
-    kinds = stages.write(kinds, "kinds")
+                if len(data) < span:
+                    continue
+                at, hashes, first, last = anchors(np.frombuffer(data, np.uint8), span, gram)
+                before = at - first
+                numbers.append(np.stack([at, before, last + span - at, hashes.view(np.int64)]))
+                keys += [key] * len(at)
+                # Where the anchor lies is part of what surrounds it.
+                names += [
+                    hashlib.blake2b(data[a : b + span], digest_size=16, salt=n.to_bytes(4, "big")).digest()
+                    for a, b, n in zip(first.tolist(), last.tolist(), before.tolist(), strict=True)
+                ]
+            yield pd.DataFrame(dict(zip(columns, (keys, *np.concatenate(numbers, axis=1), names), strict=True)))
+
+    fields = "text_hash binary, at int, before int, after int, anchor long, around binary"
+    places = stages.write(texts.select("text_hash", "text").mapInPandas(find, fields), "anchors")
+    sample = F.min(F.struct("text_hash", "at", "before", "after")).alias("sample")
+    kinds = stages.write(places.groupBy("anchor", "around").agg(F.count("*").alias("n"), sample), "kinds")
     sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     open_ = kinds.join(sizes, "anchor").select("anchor", "around", "kinds", "sample.*")
     # One text for each kind of surroundings is cut out of the documents.
-    cut = open_.groupBy("text_hash").agg(F.collect_list(F.struct("anchor", "around", "kinds", "at")).alias("wanted"))
+    cut = open_.groupBy("text_hash").agg(F.collect_list(F.struct("anchor", "around", "kinds", "at", "before", "after")).alias("wanted"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 data = text.encode()
-                rows = [(w["anchor"], w["around"], w["kinds"], data[max(0, w["at"] - back) : w["at"]][::-1], data[w["at"] : w["at"] + span]) for w in wanted]
+                rows = [
+                    (w["anchor"], w["around"], w["kinds"], data[w["at"] - w["before"] : w["at"]][::-1], data[w["at"] : w["at"] + w["after"]]) for w in wanted
+                ]
                 yield pd.DataFrame(rows, columns=["anchor", "around", "kinds", "before", "after"])
 
     fields = "anchor long, around binary, kinds long, before binary, after binary"
@@ -196,30 +227,50 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, group:
             out += [(anchor, m[0], a, b) for m, spans in zip(members, hits, strict=True) for a, b in _join(spans)]
         return pd.DataFrame(out, columns=["anchor", "around", "from", "to"])
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for anchor, around, before, after in zip(batch["anchor"], batch["around"], batch["before"], batch["after"], strict=True):
-                data = before[::-1] + after
-                starts = range(max(0, len(data) - span + 1))
-                names = [hashlib.blake2b(data[i : i + span], digest_size=16).digest() for i in starts]
-                yield pd.DataFrame({"anchor": anchor, "around": around, "from": [i - len(before) for i in starts], "window": names})
-
-    ranges = "anchor long, around binary, from int, to int"
     usual = contexts.where(F.col("kinds") <= group)
     parts = F.pmod("anchor", F.lit(blocks(usual.count(), BATCH))).alias("part")
-    usual = usual.groupBy(parts).applyInPandas(compare, ranges)
-    hashed = contexts.where(F.col("kinds") > group).mapInPandas(windows, "anchor long, around binary, from int, window binary")
-    # Neighbouring anchors of a text both list the windows around them, so a window is counted for each anchor by itself.
-    same = ["anchor", "from", "window"]
-    common = hashed.groupBy(same).agg(F.count("*").alias("n")).where("n > 1").select(same)
-    large = hashed.join(common, same).select("anchor", "around", "from", (F.col("from") + span).cast("int").alias("to"))
+    usual = usual.groupBy(parts).applyInPandas(compare, "anchor long, around binary, from int, to int")
+    large = counted_windows(contexts.where(F.col("kinds") > group), stages, span)
     # Surroundings that occur more than once are repeated as a whole.
-    whole = kinds.where("n > 1").select("anchor", "around", F.lit(-back).alias("from"), F.lit(span).alias("to"))
+    whole = kinds.where("n > 1").select("anchor", "around", (-F.col("sample.before")).alias("from"), F.col("sample.after").alias("to"))
     found = stages.write(usual.unionByName(large).unionByName(whole), "ranges")
-    stages.drop("contexts", "kinds")
-    wanted = found.groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
-    moved = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("at")).alias("from"), (r["to"] + F.col("at")).alias("to")))
-    return places.join(wanted, ["anchor", "around"]).groupBy("text_hash").agg(F.flatten(F.collect_list(moved)).alias("spans"))
+    stages.drop("contexts", "kinds", "windows")
+    # All ranges around an anchor hold it, so together they are one.
+    wanted = found.groupBy("anchor", "around").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    moved = F.struct((F.col("from") + F.col("at")).alias("from"), (F.col("to") + F.col("at")).alias("to"))
+    return places.join(wanted, ["anchor", "around"]).groupBy("text_hash").agg(F.collect_list(moved).alias("spans"))
+
+
+def counted_windows(contexts: DataFrame, stages: Stages, span: int) -> DataFrame:
+    """(anchor, around, from, to): the bytes around each anchor in windows that occur around several, by counting windows."""
+    near = min(NEXT, span)
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for anchor, around, before, after in zip(batch["anchor"], batch["around"], batch["before"], batch["after"], strict=True):
+                data = np.frombuffer(before[::-1] + after, np.uint8)
+                names = gram_hashes(data, span).view(np.int64)
+                cores = gram_hashes(data, span - near + 1).view(np.int64)
+                at = -len(before)
+                while at < len(names) - len(before):
+                    # Windows from ``at`` to the next multiple of ``near`` all hold the bytes from there on.
+                    end = (at // near + 1) * near
+                    rows.append((anchor, around, at, cores[end - 1 + len(before)], names[at + len(before) : end + len(before)]))
+                    at = end
+            yield pd.DataFrame(rows, columns=["anchor", "around", "from", "core", "windows"])
+
+    fields = "anchor long, around binary, from int, core long, windows array<long>"
+    rows = stages.write(contexts.mapInPandas(windows, fields).withColumn("block", F.floor(F.col("from") / near)), "windows")
+    same = ["anchor", "block", "core"]
+    shared = rows.groupBy(same).agg(F.count("*").alias("n")).where("n > 1").select(same)
+    each = rows.join(shared, same).select("anchor", "around", F.col("from").alias("start"), F.posexplode("windows").alias("place", "window"))
+    each = each.select("anchor", "around", (F.col("start") + F.col("place")).alias("from"), "window")
+    # A window is counted for each anchor by itself, as each belongs to one.
+    same = ["anchor", "from", "window"]
+    common = each.groupBy(same).agg(F.count("*").alias("n")).where("n > 1").select(same)
+    ends = F.min("from").alias("from"), (F.max("from") + span).cast("int").alias("to")
+    return each.join(common, same).groupBy("anchor", "around").agg(*ends)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN, with_text: bool = True, group: int = GROUP) -> DataFrame:
