@@ -40,7 +40,12 @@ _BSD_CONDITIONS = (
 TEMPLATES = {
     "Apache-2.0": "Licensed under the *Apache License, Version 2.0*",
     "Apache-2.0 (title)": "*Apache License Version 2.0*, January 2004",
+    "Apache-2.0 (name)": "*Apache License 2.0*",
     "MIT": "Released under the *MIT License*",
+    "MIT (title)": "The *MIT License (MIT)*",
+    "BSL-1.0": "*Boost Software License*, Version *1.0*",
+    "EPL-1.0": "*Eclipse Public License* v *1.0*",
+    "EPL-2.0": "*Eclipse Public License* v *2.0*",
     "BSD": "Released under the *BSD License*",
     "MPL-2.0": "This Source Code Form is subject to the terms of the *Mozilla Public License, v. 2.0*",
     "MPL-2.0 (title)": "*Mozilla Public License Version 2.0* 1. Definitions",
@@ -89,6 +94,10 @@ for _name, _words in (
         TEMPLATES[f"CC-{_name}-{_version}"] = f"Licensed under *CC {_name} {_version}*"
         TEMPLATES[f"CC-{_name}-{_version} (notice)"] = f"licensed under a *Creative Commons {_words} {_version}*"
 
+# The line that names a licence in the head of a source file.
+for _name in sorted({name.split(" ")[0] for name in TEMPLATES} - {"BSD"} | {"MIT-0", "0BSD", "Zlib"}):
+    TEMPLATES[f"{_name} (identifier)"] = f"*SPDX-License-Identifier: {_name}*"
+
 _WORDS = re.compile(r"\w+")
 
 
@@ -169,9 +178,10 @@ def find_licenses(text: str, templates: Mapping[str, Template], coverage: float)
                 places.setdefault(w, []).append(at)
         rare = sorted(needed or range(n), key=lambda i: len(places.get(template[i], ())))[: 1 if needed else may_miss + 1]
         last = -1
-        for begin in sorted({max(0, at - i - n // 2) for i in rare for at in places.get(template[i], ())}):
-            if begin < last:  # inside the previous hit
+        for begin, at in sorted({(at - i - n // 2, at) for i in rare for at in places.get(template[i], ())}):
+            if at <= last:  # inside the previous hit
                 continue
+            begin = max(begin, last + 1)
             pairs = aligned(template, words[begin : begin + 2 * n])
             partner = dict(pairs)
             told = all(i in partner and partner[i] - i == partner.get(phrase[0], -1) - phrase[0] for phrase in phrases for i in phrase)

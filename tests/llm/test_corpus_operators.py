@@ -275,6 +275,13 @@ def test_licences_are_told_apart():
     assert names("This work is licensed under the GNU General Public License, version 2") == ["GPL-2.0"]
     assert names("Released under the BSD License") == ["BSD"]
     assert names("Released under the Foo License") == []
+    assert names("// SPDX-License-Identifier: MIT\nint main()") == ["MIT (identifier)"]
+    assert names("# SPDX-License-Identifier: GPL-3.0-or-later") == ["GPL-3.0 (identifier)"]
+    assert names("The MIT License (MIT)") == ["MIT (title)"]
+    assert names("See the Apache License 2.0.") == ["Apache-2.0 (name)"]
+    assert names("Boost Software License - Version 1.0") == ["BSL-1.0"]
+    assert names("Eclipse Public License, version 2.0") == ["EPL-2.0"]
+    assert names("Released under the MIT License. " * 3) == ["MIT"] * 3
     assert names("It is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.") == ["CC-BY-SA-3.0 (notice)"]
     for name, text in TEMPLATES.items():
         assert names(f"Before it. {text.replace('*', '')} and after.") == [name]
