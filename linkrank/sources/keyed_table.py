@@ -74,7 +74,8 @@ class KeyedTables:
     def replace(self, name: str, rows: DataFrame, by: str = BUCKET, parts: Sequence = ()) -> DataFrame:
         """Write rows as the new content of their parts, and of ``parts`` if no rows are left for them."""
         folder = f"{self._root}/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(by).parquet(folder)
+        # Rows of a part lie together, or else every task would write a small file for each part.
+        rows.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(folder)
         _WRITTEN.add(folder)
         written = [child.split("=", 1)[1] for child in files.child_names(self._spark, folder) if child.startswith(f"{by}=")]
         held = self._tables.get(name, {}).get("parts", {})

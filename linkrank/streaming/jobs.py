@@ -1,4 +1,9 @@
-"""Streaming jobs over revisions and text lines."""
+"""Streaming jobs over revisions and text lines.
+
+All files that wait when a job starts are one batch unless ``files_per_batch``
+limits it: each batch writes anew the parts of the stored tables that it
+touches, so a backlog taken file by file would rewrite them once per file.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,7 @@ from linkrank.sources.tables import REVISIONS, TEXT_LINES
 LATEST_COLUMNS = ["article_id", "rev_id", "title", "ts", "main"]
 
 
-def revision_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+def revision_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Revisions as a stream from Parquet files (a folder or a glob), explicit schema."""
     reader = spark.readStream.schema(REVISIONS)
     if files_per_batch:
@@ -113,7 +118,7 @@ def daily_edit_counts_stream(
 
 
 def edit_bursts_stream(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bursts of edits of every article, kept current over a stream of revisions.
 

@@ -3,7 +3,7 @@
 import pytest
 
 from linkrank.sources import files
-from linkrank.sources.keyed_table import KeyedTables, keep_greatest, merge_keyed, read_keyed
+from linkrank.sources.keyed_table import KeyedTables, bucket_of, keep_greatest, merge_keyed, read_keyed
 
 RESOLVE = keep_greatest(["at"], ["key"], ["key", "at", "value"])
 
@@ -57,3 +57,11 @@ def test_a_small_merge_leaves_other_parts_alone(spark, out_dir):
     assert sorted((r["key"], r["value"]) for r in read_keyed(spark, out_dir).collect()) == sorted((f"k{i}", "new" if i == 7 else "old") for i in range(200))
     # The first folder still holds most parts; of the others the last two stay.
     assert len(files.child_names(spark, f"{out_dir}/data")) == 3
+
+
+def test_a_small_part_is_one_file(spark, out_dir):
+    updates = rows(spark, *[(f"k{i}", 1, "new") for i in range(400)]).repartition(8)
+    tables = KeyedTables(spark, out_dir)
+    tables.replace("a", updates.withColumn("bucket", bucket_of(["key"], 4)))
+    for part, folder in tables._tables["a"]["parts"].items():
+        assert len([n for n in files.child_names(spark, f"{folder}/bucket={part}") if n.endswith(".parquet")]) == 1

@@ -98,3 +98,24 @@ def test_bursts_join_late_edits_and_survive_a_stop(spark, sf0001, revision_parts
             sj.edit_bursts_stream(spark, staged(revision_parts, 3), work + "/t", work + "/c")
     got = [tuple(r) for r in sj.edit_bursts_stream(spark, staged(revision_parts, 4), work + "/t", work + "/c").collect()]
     assert compare(got, run_sql("edit_bursts_stream", sf0001)) is None
+
+
+@pytest.mark.parametrize(
+    "job, table, order",
+    [
+        (sj.edit_bursts_stream, "revisions", "ingested_at"),
+    ],
+)
+def test_waiting_files_are_one_batch(spark, sf0001, job, table, order):
+    source = os.path.dirname(split_table(os.path.join(sf0001, f"{table}.parquet"), order, 3)[0])
+    work = tempfile.mkdtemp(prefix="linkrank-stream-")
+
+    def run(name, **limit):
+        rows = job(spark, source, f"{work}/{name}", f"{work}/{name}-checkpoint", **limit).collect()
+        batches = [n for n in os.listdir(f"{work}/{name}-checkpoint/commits") if n.isdigit()]
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), len(batches)
+
+    together, n_together = run("together")
+    by_file, n_by_file = run("by_file", files_per_batch=1)
+    assert (n_together, n_by_file) == (1, 3)
+    assert together == by_file
