@@ -181,7 +181,7 @@ def live_pagerank_stream(
     out_dir: str,
     checkpoint: str,
     rounds: int = 5,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Rank the current link graph again after every batch of revisions.
 
