@@ -147,7 +147,7 @@ def edit_bursts_stream(
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Word counts kept current while text lines stream in.
 
