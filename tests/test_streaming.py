@@ -107,6 +107,7 @@ def test_bursts_join_late_edits_and_survive_a_stop(spark, sf0001, revision_parts
         (sj.live_pagerank_stream, "revisions", "ingested_at"),
         (sj.word_count_stream, "text_lines", "line_id"),
         (sj.snapshot_upsert_stream, "revisions", "ingested_at"),
+        (sj.daily_edit_counts_stream, "revisions", "ingested_at"),
     ],
 )
 def test_waiting_files_are_one_batch(spark, sf0001, job, table, order):
