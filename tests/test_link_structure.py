@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.jobs import JOBS
+from linkrank.operators import round_trips
 from linkrank.operators.communities import link_communities
 from linkrank.operators.distances import click_distances
 from linkrank.operators.related import related_pages
@@ -91,3 +92,25 @@ def test_planted_communities_are_found(spark):
     assert quality == pytest.approx(inside / len(pairs) - sum((n / 2 / len(pairs)) ** 2 for n in ends.values()))
     none, quality = link_communities(spark.createDataFrame([], "src string, dst string"), spark.createDataFrame([("a",)], "title string"))
     assert [tuple(r) for r in none.collect()] == [("a", "a")] and quality == 0
+
+
+def broadcasts(monkeypatch, module) -> list[str]:
+    """The plans with a broadcast among the tables that a module stores from now on."""
+    found, store = [], module.write_stage
+
+    def seen(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        found.extend([plan] if "Broadcast" in plan else [])
+        return store(df)
+
+    monkeypatch.setattr(module, "write_stage", seen)
+    return found
+
+
+def test_round_trips_send_no_table_through_the_driver(spark, monkeypatch):
+    found = broadcasts(monkeypatch, round_trips)
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("e", "d"), ("e", "f")], "src string, dst string")
+    titles = spark.createDataFrame([(t,) for t in "abcdefg"], "title string")
+    got = {tuple(r) for r in round_trips.round_trip_parts(links, titles).collect()}
+    assert got == {("a", "a", 1), ("b", "b", 2), ("c", "b", 2), ("d", "d", 2), ("e", "d", 2), ("f", "f", 1), ("g", "g", 1)}
+    assert not found
