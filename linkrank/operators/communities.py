@@ -7,6 +7,9 @@ and joins the one that raises modularity most; a coin keeps half of them in
 place, so that two titles don't swap groups for ever.  When turns gain nothing
 more, every group becomes one node and the same goes on with those, until
 groups gain nothing either.  A turn or level that lowers modularity is taken back.
+
+No side of a join is broadcast: stored groups compress so well that Spark takes
+them for small, and every turn would send them through the driver.
 """
 
 from __future__ import annotations
@@ -38,10 +41,10 @@ def settled(nodes: DataFrame, edges: DataFrame, ends: float) -> tuple[DataFrame,
     state, best, best_q, idle = write_stage(nodes.withColumn("group", F.col("node"))), None, -1.0, 0
     for turn in range(MAX_TURNS):
         totals = state.groupBy("group").agg(F.sum("degree").alias("total"))
-        near = edges.join(state.select(F.col("node").alias("other"), "group"), "other").select("node", "group", "weight")
+        near = edges.join(state.select(F.col("node").alias("other"), "group").hint("shuffle_hash"), "other").select("node", "group", "weight")
         stay = state.select("node", "group", F.lit(0.0).alias("weight"))
-        options = near.union(stay).groupBy("node", "group").agg(F.sum("weight").alias("weight")).join(totals, "group")
-        options = options.join(state.select("node", "degree", F.col("group").alias("own")), "node")
+        options = near.union(stay).groupBy("node", "group").agg(F.sum("weight").alias("weight")).join(totals.hint("shuffle_hash"), "group")
+        options = options.join(state.select("node", "degree", F.col("group").alias("own")).hint("shuffle_hash"), "node")
         own = F.col("group") == F.col("own")
         gain = F.col("weight") - F.col("degree") * (F.col("total") - F.when(own, F.col("degree")).otherwise(0.0)) / ends
         choice = options.withColumn("gain", gain).groupBy("node").agg(
@@ -51,7 +54,7 @@ def settled(nodes: DataFrame, edges: DataFrame, ends: float) -> tuple[DataFrame,
             F.max(F.when(own, F.col("weight"))).alias("inside"),
         )
         moves = (F.col("most") > F.col("now") + 1e-9) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
-        after = write_stage(state.join(choice, "node").withColumn("next", F.when(moves, F.col("next")).otherwise(F.col("group"))).drop("most", "now"))
+        after = write_stage(state.join(choice.hint("shuffle_hash"), "node").withColumn("next", F.when(moves, F.col("next")).otherwise(F.col("group"))).drop("most", "now"))
         # The turn also shows how good the groups were that it started from.
         inside = after.agg(F.sum(F.col("inner") + F.col("inside"))).first()[0]
         chance = after.groupBy("group").agg(F.sum("degree").alias("total")).agg(F.sum((F.col("total") / ends) ** 2)).first()[0]
@@ -90,26 +93,26 @@ def link_communities(links: DataFrame, titles: DataFrame) -> tuple[DataFrame, fl
             break
         quality = q
         named = groups.select(F.col("node").alias("group"), F.col("group").alias("next"))
-        place = write_stage(place.join(named, "group", "left").select("title", F.coalesce("next", "group").alias("group")))
+        place = write_stage(place.join(named.hint("shuffle_hash"), "group", "left").select("title", F.coalesce("next", "group").alias("group")))
         of = groups.select("node", "group")
-        joined = edges.join(of, "node").join(of.select(F.col("node").alias("other"), F.col("group").alias("other_group")), "other")
+        joined = edges.join(of.hint("shuffle_hash"), "node").join(of.select(F.col("node").alias("other"), F.col("group").alias("other_group")).hint("shuffle_hash"), "other")
         between = write_stage(joined.groupBy("group", "other_group").agg(F.sum("weight").alias("weight")))
         within = between.where("group = other_group").select("group", F.col("weight").alias("within"))
-        nodes = groups.groupBy("group").agg(F.sum("degree").alias("degree"), F.sum("inner").alias("inner")).join(within, "group", "left")
+        nodes = groups.groupBy("group").agg(F.sum("degree").alias("degree"), F.sum("inner").alias("inner")).join(within.hint("shuffle_hash"), "group", "left")
         nodes = write_stage(nodes.select(F.col("group").alias("node"), "degree", (F.col("inner") + F.coalesce("within", F.lit(0.0))).alias("inner")))
         edges = between.where("group != other_group").select(F.col("group").alias("node"), F.col("other_group").alias("other"), "weight")
     # Moves can leave a group in pieces; each piece is a group of its own, which only raises modularity.
     at = place.select(F.col("title").alias("node"), "group")
-    inside = first.join(at, "node").join(at.select(F.col("node").alias("other"), F.col("group").alias("other_group")), "other").where("group = other_group")
+    inside = first.join(at.hint("shuffle_hash"), "node").join(at.select(F.col("node").alias("other"), F.col("group").alias("other_group")).hint("shuffle_hash"), "other").where("group = other_group")
     pieces = smallest_ends(write_stage(inside.select(F.col("node").alias("src"), F.col("other").alias("dst"))))
-    communities = write_stage(place.join(pieces, "title", "left").select("title", F.coalesce("origin", "title").alias("community")))
+    communities = write_stage(place.join(pieces.hint("shuffle_hash"), "title", "left").select("title", F.coalesce("origin", "title").alias("community")))
     return communities, modularity(first, communities)
 
 
 def modularity(edges: DataFrame, communities: DataFrame) -> float:
     """The share of links within communities, less the share expected by chance."""
     at = communities.select(F.col("title").alias("node"), "community")
-    both = edges.join(at, "node").join(at.select(F.col("node").alias("other"), F.col("community").alias("other_community")), "other")
+    both = edges.join(at.hint("shuffle_hash"), "node").join(at.select(F.col("node").alias("other"), F.col("community").alias("other_community")).hint("shuffle_hash"), "other")
     sums = both.groupBy("community").agg(F.sum("weight").alias("total"), F.sum(F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0.0)).alias("inside"))
     total, inside, squares = sums.agg(F.sum("total"), F.sum("inside"), F.sum(F.col("total") ** 2)).first()
     return inside / total - squares / total**2 if total else 0.0

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkrank.jobs import JOBS
-from linkrank.operators import round_trips
+from linkrank.operators import communities, round_trips
 from linkrank.operators.communities import link_communities
 from linkrank.operators.distances import click_distances
 from linkrank.operators.related import related_pages
@@ -114,3 +114,13 @@ def test_round_trips_send_no_table_through_the_driver(spark, monkeypatch):
     got = {tuple(r) for r in round_trips.round_trip_parts(links, titles).collect()}
     assert got == {("a", "a", 1), ("b", "b", 2), ("c", "b", 2), ("d", "d", 2), ("e", "d", 2), ("f", "f", 1), ("g", "g", 1)}
     assert not found
+
+
+def test_communities_send_no_table_through_the_driver(spark, monkeypatch):
+    found = broadcasts(monkeypatch, communities)
+    links = spark.createDataFrame([("a", "b"), ("c", "d")], "src string, dst string")
+    nodes = spark.createDataFrame([(t, 1.0, 0.0) for t in "abcd"], "node string, degree double, inner double")
+    groups, q = communities.settled(nodes, communities.neighbours(links), 4.0)
+    group = {r["node"]: r["group"] for r in groups.collect()}
+    assert group["a"] == group["b"] != group["c"] == group["d"] and q == pytest.approx(0.5)
+    assert not found
