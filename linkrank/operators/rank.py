@@ -27,9 +27,12 @@ Plan of one round, with P the session's shuffle partition count:
 * The sums are left-joined onto the vertices, which already sit in the
   sums' partitioning, so the new state needs no further shuffle.
 * The new state is checkpointed, which cuts the lineage every round; a lost
-  executor costs at most one round of recomputation.  Ranking until the
-  ranks settle also joins each state with the previous one, so there the
-  state goes through a written table instead (see ``write_stage``).
+  executor costs at most one round of recomputation.
+
+Ranking until the ranks settle takes more rounds, so it passes on numbers
+instead of titles and only what still changes (see ``settle``).  It reads each
+state several times, so there the state goes through a written table instead
+(see ``write_stage``).
 
 No side is broadcast on a size estimate; the hints keep the joins
 partitioned however large the graph grows.
@@ -76,7 +79,7 @@ def write_stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    staged = spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
     _STAGE_PATHS[id(staged)] = path
     return staged
 
@@ -278,44 +281,155 @@ def rank_history(pages: DataFrame, rounds: int, keys: Sequence[str] = (), on_rou
     return out
 
 
+def title_number(title, salt: int, keys: Sequence[str] = ()):
+    """A number for a title (within its keys) that needs no lookup: a 64-bit hash."""
+    return F.xxhash64(F.lit(salt), *keys, title)
+
+
+def number_links(pages: DataFrame, titles: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Give every title a number and link the numbers, for rankings that take many rounds.
+
+    Returns ``titles`` with an ``id``, from ``write_stage``, and the pinned
+    links (id, n_links, targets).  Should two titles get the same number, all
+    are numbered again with another salt.
+    """
+    for salt in range(10):
+        numbered = write_stage(titles.withColumn("id", title_number(F.col("title"), salt, keys)))
+        n, n_ids = numbered.agg(F.count(F.lit(1)), F.count_distinct("id")).first()
+        if n == n_ids:
+            break
+        drop_stage(numbered)
+    else:
+        raise ValueError("every title may come only once")
+    links = pages.where(F.size("links") > 0).select(
+        title_number(F.col("title"), salt, keys).alias("id"),
+        F.size("links").alias("n_links"),
+        F.transform("links", lambda t: title_number(t, salt, keys)).alias("targets"),
+    )
+    return numbered, pin(links, partitions(pages.sparkSession), ["id"])
+
+
+def passed_on(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """What titles receive if others pass on (id, amount) along their links: (id, received)."""
+    shares = links.join(amounts.hint("shuffle_hash"), "id").select(
+        F.explode("targets").alias("id"), (F.lit(DAMPING) * F.col("amount") / F.col("n_links")).alias("share")
+    )
+    return shares.groupBy("id").agg(F.sum("share").alias("received")).hint("shuffle_hash")
+
+
+def settle(links: DataFrame, start: DataFrame, eps: float, max_rounds: int | None = None) -> tuple[DataFrame, int, int]:
+    """Move ranks to within relative ``eps`` of the fixed point, from any (id, rank, residual).
+
+    A residual is how far the update rule would still move a rank.  Each round
+    adds those that matter to their ranks and passes them on.  If none is above
+    d, every rank is within d / base of its fixed point, relative to it: the
+    changes still to come are at most what a start value of d at every title
+    would add up to.  Stopping at d = eps * base / 2 therefore holds whatever
+    the size of the graph.
+
+    Ranks and residuals depend on each other linearly, so a mix of two states
+    is a state, too.  Every round starts from the mix with the last state that
+    has the smallest residuals, which saves many rounds.  A plain round shrinks
+    their sum to ``DAMPING`` of it at least; once a mix does worse, plain rounds
+    finish the work, so it always ends.
+
+    Titles without links pass nothing on.  They stay out of the rounds and get
+    what all rounds together changed at the end.
+
+    ``start`` must be stored, as it is read again then.  Returns the last
+    state, from ``write_stage``, the number of rounds, and how many residuals
+    were passed on.
+    """
+    tol = eps * BASE / 2
+    turn = F.col("residual") - F.col("last_residual")
+    state = write_stage(
+        start.join(links.select("id").hint("shuffle_hash"), "id", "left_semi").select(
+            "id", "rank", "residual", F.col("rank").alias("last_rank"), F.col("residual").alias("last_residual"), F.lit(False).alias("moved")
+        )
+    )
+    rounds, passed, before, mixing = 0, 0, float("inf"), True
+    while True:
+        largest, total, along, square, moved = (
+            x or 0
+            for x in state.agg(
+                F.max(F.abs("residual")), F.sum(F.abs("residual")), F.sum(F.col("residual") * turn), F.sum(turn * turn), F.count_if("moved")
+            ).first()
+        )
+        passed += moved
+        if largest <= tol:
+            break
+        if rounds == max_rounds:
+            raise RuntimeError(f"the ranks did not settle within {max_rounds} rounds")
+        mixing = mixing and total <= DAMPING * before
+        before = total
+        weight = F.lit(-along / square if mixing and square else 0.0)
+        mixed = state.select(
+            "id",
+            (F.col("rank") + weight * (F.col("rank") - F.col("last_rank"))).alias("rank"),
+            (F.col("residual") + weight * turn).alias("residual"),
+            F.col("rank").alias("last_rank"),
+            F.col("residual").alias("last_residual"),
+        ).withColumn("moved", F.abs("residual") > tol)
+        received = passed_on(links, mixed.where("moved").select("id", F.col("residual").alias("amount")))
+        after = write_stage(
+            mixed.join(received, "id", "left").select(
+                "id",
+                F.when(F.col("moved"), F.col("rank") + F.col("residual")).otherwise(F.col("rank")).alias("rank"),
+                (F.when(F.col("moved"), 0.0).otherwise(F.col("residual")) + F.coalesce("received", F.lit(0.0))).alias("residual"),
+                "last_rank",
+                "last_residual",
+                "moved",
+            )
+        )
+        drop_stage(state)
+        state = after
+        rounds += 1
+    ends = state.select("id", F.col("rank").alias("end"), F.col("residual").alias("left")).hint("shuffle_hash")
+    changes = start.join(ends, "id").select("id", (F.col("end") - F.col("rank")).alias("amount")).where("amount != 0")
+    out = write_stage(
+        start.join(ends, "id", "left").join(passed_on(links, changes), "id", "left").select(
+            "id",
+            F.coalesce("end", F.col("rank") + F.col("residual") + F.coalesce("received", F.lit(0.0))).alias("rank"),
+            F.coalesce("left", F.lit(0.0)).alias("residual"),
+        )
+    )
+    drop_stage(state)
+    return out, rounds, passed
+
+
 def until_converged(
     pages: DataFrame,
     eps: float = 1e-6,
     max_rounds: int = 200,
     keys: Sequence[str] = (),
+    stored: bool = False,
 ) -> tuple[DataFrame, int]:
     """Rank until the ranks are within relative ``eps`` of the fixed point.
 
-    If no rank changed by more than d in a round, every rank is within d /
-    base of its fixed point, relative to it: the changes still to come are at
-    most what a start value of d at every title would add up to.  Stopping at
-    d = eps * base / 2 therefore holds whatever the size of the graph.
-    Raises RuntimeError if ``max_rounds`` are not enough.
-    Each round is written as a table that keeps the previous rank beside
-    the new one, so the largest change is a scan of that table.
-    Returns the final state and the number of rounds run.
+    Every title starts with 1; ``settle`` says how the rounds go on and when
+    they end.  Raises RuntimeError if ``max_rounds`` are not enough.
+    ``stored`` says that the pages are a checkpoint or a table already.
+    Returns (keys, title, rank, residual, is_page) and the number of rounds run.
     """
+    check_rounds(max_rounds)
     keys = list(keys)
-    graph = build_graph(pages, keys)
-    state = stage = write_stage(initial_state(graph))
-    tol = eps * BASE / 2
-    rounds = 0
-    for k in range(1, max_rounds + 1):
-        prev = state.select(*keys, "title", F.col("rank").alias("prev"))
-        new = write_stage(rank_round(graph, state).join(prev.hint("shuffle_hash"), [*keys, "title"], "left"))
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+    pages = pages.select(*keys, "title", "links")
+    if not stored:
+        pages = materialize(pages)
+    page_titles = pages.select(*keys, "title", F.lit(True).alias("is_page"))
+    targets = pages.select(*keys, F.explode("links").alias("title"), F.lit(False).alias("is_page"))
+    titles = page_titles.unionByName(targets).groupBy(*keys, "title").agg(F.max("is_page").alias("is_page"))
+    numbered, links = number_links(pages, titles, keys)
+    received = passed_on(links, numbered.select("id", F.lit(1.0).alias("amount")))
+    first = write_stage(numbered.select("id").join(received, "id", "left").select("id", (F.lit(BASE) + F.coalesce("received", F.lit(0.0))).alias("rank")))
+    change = passed_on(links, first.select("id", (F.col("rank") - 1.0).alias("amount")))
+    start = write_stage(first.join(change, "id", "left").select("id", "rank", F.coalesce("received", F.lit(0.0)).alias("residual")))
+    state, rounds, _ = settle(links, start, eps, max_rounds - 1)
+    out = materialize(numbered.join(state.hint("shuffle_hash"), "id").select(*keys, "title", "rank", "residual", "is_page"))
+    links.unpersist()
+    for stage in (numbered, first, start, state):
         drop_stage(stage)
-        stage = new
-        state = new.select(*keys, "title", "out_degree", "rank")
-        rounds = k
-        if (change or 0.0) <= tol:
-            break
-    else:
-        raise RuntimeError(f"the ranks did not settle within {max_rounds} rounds")
-    graph.release()
-    out = materialize(state.select(*keys, "title", "rank", F.col("out_degree").isNotNull().alias("is_page")))
-    drop_stage(stage)
-    return out, rounds
+    return out, rounds + 1
 
 
 def damped_sum(vertex_titles: DataFrame, contribs: DataFrame, base: float = BASE, damping: float = DAMPING) -> DataFrame:

@@ -18,7 +18,7 @@ from linkrank.functions.timestamps import parse_cutoff
 from linkrank.operators import rank as rk
 from linkrank.operators import snapshot as snap
 from linkrank.operators.revisions import latest_revision, valid_revisions
-from linkrank.session import new_output_dir, partitions
+from linkrank.session import new_output_dir
 from linkrank.sources import files
 from linkrank.sources.tables import read_revisions
 
@@ -29,22 +29,24 @@ def store_ranks(spark: SparkSession, revisions: DataFrame, as_of: str, state: st
     latest_revision(valid_revisions(revisions, as_of)).write.parquet(f"{state}/latest")
     snap.snapshot_detail(spark.read.parquet(f"{state}/latest")).select("title", "links").write.parquet(f"{state}/pages")
     pages = spark.read.parquet(f"{state}/pages")
-    ranks, _ = rk.until_converged(pages, eps)
-    graph = rk.build_graph(pages, stored=True)
-    after = rk.rank_round(graph, rk.initial_state(graph, ranks)).select("title", F.col("rank").alias("after"))
-    ranks.join(after, "title").select("title", "rank", (F.col("after") - F.col("rank")).alias("residual")).write.parquet(f"{state}/ranks")
-    graph.release()
+    ranks, _ = rk.until_converged(pages, eps, stored=True)
+    ranks.select("title", "rank", "residual").write.parquet(f"{state}/ranks")
 
 
 def changed_residuals(old: DataFrame, new: DataFrame, ranks: DataFrame) -> DataFrame:
-    """(title, residual): what changed link lists take from titles and give to them."""
+    """(title, residual): what changed link lists take from titles and give to them.
+
+    A page without a rank is new and starts with the base rank.
+    """
     both = old.select("title", F.col("links").alias("before")).join(new.select("title", F.col("links").alias("now")), "title", "full_outer")
-    changed = both.where(~F.col("before").eqNullSafe(F.col("now"))).join(ranks.select("title", "rank"), "title")
+    changed = both.where(~F.col("before").eqNullSafe(F.col("now"))).join(ranks.select("title", "rank"), "title", "left")
 
     def sent(links: str, sign: float):
-        return changed.select(F.explode(links).alias("title"), (F.lit(sign * rk.DAMPING) * F.col("rank") / F.size(links)).alias("residual"))
+        share = F.lit(sign * rk.DAMPING) * F.coalesce("rank", F.lit(rk.BASE)) / F.size(links)
+        return F.coalesce(F.transform(links, lambda t: F.struct(t.alias("title"), share.alias("residual"))), F.array())
 
-    return sent("before", -1.0).union(sent("now", 1.0)).groupBy("title").agg(F.sum("residual").alias("residual"))
+    # Both lists in one row, so that the long joins above run once.
+    return changed.select(F.inline(F.concat(sent("before", -1.0), sent("now", 1.0)))).groupBy("title").agg(F.sum("residual").alias("residual"))
 
 
 def update_ranks(spark: SparkSession, state: str, newer: DataFrame, next_state: str, eps: float = 1e-6) -> int:
@@ -60,29 +62,14 @@ def update_ranks(spark: SparkSession, state: str, newer: DataFrame, next_state:
     snap.snapshot_detail(spark.read.parquet(f"{next_state}/latest")).select("title", "links").write.parquet(f"{next_state}/pages")
     old, pages, ranks = (spark.read.parquet(p) for p in (f"{state}/pages", f"{next_state}/pages", f"{state}/ranks"))
 
-    # A new title starts without rank, and so with the whole base rank to come.
     start = snap.vertices(pages).join(ranks, "title", "left").join(changed_residuals(old, pages, ranks).withColumnRenamed("residual", "change"), "title", "left")
-    residual = F.coalesce("residual", F.lit(rk.BASE)) + F.coalesce("change", F.lit(0.0))
-    now = rk.write_stage(start.select("title", F.coalesce("rank", F.lit(0.0)).alias("rank"), residual.alias("residual")))
-    links = rk.pin(pages.where(F.size("links") > 0).select("title", "links"), partitions(spark), ["title"])
-    matters = F.abs("residual") > eps * rk.BASE / 2
-    passed = 0
-    while count := now.where(matters).count():
-        passed += count
-        moving = now.where(matters).select("title", "residual").hint("shuffle_hash")
-        shares = links.join(moving, "title").select(F.explode("links").alias("title"), (F.lit(rk.DAMPING) * F.col("residual") / F.size("links")).alias("share"))
-        received = shares.groupBy("title").agg(F.sum("share").alias("received"))
-        after = now.join(received, "title", "left").select(
-            "title",
-            F.when(matters, F.col("rank") + F.col("residual")).otherwise(F.col("rank")).alias("rank"),
-            (F.when(matters, 0.0).otherwise(F.col("residual")) + F.coalesce("received", F.lit(0.0))).alias("residual"),
-        )
-        after = rk.write_stage(after)
-        rk.drop_stage(now)
-        now = after
-    now.write.parquet(f"{next_state}/ranks")
-    rk.drop_stage(now)
+    residual = F.coalesce("residual", F.lit(0.0)) + F.coalesce("change", F.lit(0.0))
+    numbered, links = rk.number_links(pages, start.select("title", F.coalesce("rank", F.lit(rk.BASE)).alias("rank"), residual.alias("residual")))
+    now, _, passed = rk.settle(links, numbered.select("id", "rank", "residual"), eps)
+    numbered.select("id", "title").join(now.select("id", "rank", "residual").hint("shuffle_hash"), "id").drop("id").write.parquet(f"{next_state}/ranks")
     links.unpersist()
+    rk.drop_stage(numbered)
+    rk.drop_stage(now)
     return passed
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from linkrank.functions.timestamps import parse_cutoff
 from linkrank.jobs import JOBS
+from linkrank.operators import rank as rk
 from linkrank.operators.editor_days import add_editor_days, editors_in_periods
 from linkrank.operators.revisions import valid_revisions
 from linkrank.plans.graph_queries import link_snapshot
@@ -41,6 +42,24 @@ def test_updated_ranks_stay_close_over_several_dates(spark, sf0001, out_dir):
     assert passed[1] < passed[0] / 2
 
 
+def test_ranks_that_swing_settle_in_few_rounds(spark):
+    # Rank goes to and fro between a hub and its pages, so plain rounds need about 100.
+    pages = {"hub": [f"p{i:03}" for i in range(200)], **{f"p{i:03}": ["hub"] for i in range(200)}, "p000": ["hub", "red"], "alone": []}
+    ranks, rounds = rk.until_converged(spark.createDataFrame(list(pages.items()), "title string, links array<string>"))
+    got, want = {r["title"]: r["rank"] for r in ranks.collect()}, fixed_point(pages)
+    assert set(got) == set(want) and got["alone"] == 0.15
+    assert all(got[t] == pytest.approx(want[t], rel=1e-6) for t in want)
+    assert rounds <= 20
+
+
+def test_titles_with_one_number_are_numbered_again(spark, monkeypatch):
+    number = rk.title_number
+    monkeypatch.setattr(rk, "title_number", lambda title, salt, keys: number(title, salt, keys) if salt else rk.F.length(title).cast("long"))
+    pages = {"a": ["b", "c"], "b": ["c"], "c": ["a"]}
+    ranks, _ = rk.until_converged(spark.createDataFrame(list(pages.items()), "title string, links array<string>"))
+    assert {r["title"]: r["rank"] for r in ranks.collect()} == pytest.approx(fixed_point(pages), rel=1e-6)
+
+
 def test_editors_from_summaries_added_in_two_parts(spark, sf001, out_dir):
     revisions = read_revisions(spark, sf001)
     add_editor_days(revisions.where("article_id % 2 = 0"), out_dir)
